@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON objects with a repeated key keep the last value, as JSON readers do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -36,6 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings that change results (time zone) on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
