@@ -22,3 +22,13 @@ def read_optional_table(spark: SparkSession, root: str, name: str, schema: str)
     if "://" not in path and not os.path.exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of a data folder read as a file stream (new files arrive as micro-batches)."""
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(os.path.dirname(path))
