@@ -12,7 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Unicode white space as Python's str.isspace() sees it (no-break space and
 # the information separators included).
@@ -94,3 +94,15 @@ def round_half_even(c, places: int = 2) -> Column:
 def joined_text(*cols) -> Column:
     """Columns joined by single spaces, null read as ''."""
     return F.concat_ws(" ", *[F.coalesce(_col(c), F.lit("")) for c in cols])
+
+
+def _unescape_lists(s: pd.Series) -> pd.Series:
+    return s.map(lambda xs: None if xs is None else [html.unescape(v) if isinstance(v, str) and "&" in v else v for v in xs])
+
+
+_unescape_list_udf = F.pandas_udf(_unescape_lists, ArrayType(StringType()))
+
+
+def unescape_html_array(c) -> Column:
+    """HTML character references decoded once in every element of a string array."""
+    return _unescape_list_udf(_col(c))

@@ -50,7 +50,7 @@ def _term_lookup(text, terms, out_case) -> Column:
     pattern = rf"(?iU)(?<![\w])({alternation})(?![\w])"
     canon = F.create_map(*[x for t in terms for x in (F.lit(t.lower()), F.lit(out_case(t)))])
     found = F.regexp_extract_all(_col(text), F.lit(pattern), 1)
-    mapped = F.transform(found, lambda m: F.element_at(canon, F.lower(m)))
+    mapped = F.transform(found, lambda m: F.try_element_at(canon, F.lower(m)))
     return F.slice(F.array_sort(F.array_distinct(mapped)), 1, 20)
 
 

@@ -110,7 +110,7 @@ def gold_snapshot(silver: DataFrame, generated_at: str, k: int | None = 10) -> D
     counted = top_counts(silver, k).unionByName(top_elements(silver, k))
     section_of = F.create_map(*[x for m, s in COUNT_METRICS + ELEMENT_METRICS for x in (F.lit(m), F.lit(s))])
     counted = counted.select(
-        F.element_at(section_of, F.col("metric")).alias("section"),
+        F.try_element_at(section_of, F.col("metric")).alias("section"),
         F.col("rank").alias("pos"),
         F.struct(F.col("value"), F.col("count")).alias("vc"),
     )
