@@ -224,3 +224,60 @@ def approx_quality_quantiles(spark: SparkSession, root: str, accuracy: int = 100
     return d.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "source", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")
     )
+
+
+def near_duplicate_clusters(spark: SparkSession, root: str, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Clusters of deduplicated articles whose contents are near copies (shingle Jaccard >= threshold)."""
+    from newslake.operators import similarity
+    from newslake.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return similarity.near_duplicate_clusters(_dedup(spark, root), size, threshold)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for what some jobs compute.
+# Means are rounded on their shortest decimal text, half away from zero, as Spark's round does.
+FIRST_COPY_PER_ARTICLE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY article_id
+           ORDER BY silver_processed_at ASC NULLS LAST, bronze_object, url, title) AS rn
+  FROM silver_articles WHERE article_id IS NOT NULL AND article_id <> ''
+)
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
+"""
+
+GOLD_TOTALS_SQL = f"""
+WITH dedup AS ({FIRST_COPY_PER_ARTICLE_SQL})
+SELECT count(*) AS record_count,
+       coalesce(CAST(round(CAST(CAST(avg(quality_score) AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE), 0.0) AS average_quality_score
+FROM dedup
+"""
+
+SOURCE_SENTIMENT_SQL = f"""
+WITH dedup AS ({FIRST_COPY_PER_ARTICLE_SQL})
+SELECT source, CAST(round(CAST(CAST(avg(sentiment_score) AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) AS average_sentiment_score,
+       count(*) AS article_count
+FROM dedup GROUP BY source
+"""
+
+DAILY_SOURCE_ACTIVITY_SQL = f"""
+WITH dedup AS ({FIRST_COPY_PER_ARTICLE_SQL}),
+dated AS (
+  SELECT *, CAST(coalesce(publication_timestamp, scraping_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day FROM dedup
+)
+SELECT source, day, count(*) AS article_count, count(*) FILTER (WHERE is_valid) AS valid_count,
+       avg(sentiment_score) AS avg_sentiment_score, avg(quality_score) AS avg_quality_score
+FROM dated WHERE day IS NOT NULL GROUP BY source, day
+"""
+
+ARTICLE_ID_COLLISIONS_SQL = """
+SELECT article_id, count(DISTINCT url) AS url_count, count(*) AS row_count,
+       list_sort(list(DISTINCT url)) AS urls
+FROM silver_articles
+WHERE article_id IS NOT NULL AND article_id <> '' AND url IS NOT NULL
+GROUP BY article_id HAVING count(DISTINCT url) >= 2
+"""
+
+KEEP_FIRST_PER_ARTICLE_SQL = f"""
+SELECT article_id, source, url, title, bronze_object, silver_processed_at FROM ({FIRST_COPY_PER_ARTICLE_SQL})
+"""
