@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newslake.operators import checks as chk
 from newslake.operators import marts, report
 from newslake.operators import warehouse as wh
-from newslake.session import new_work_dir
+from newslake.session import checkpoint_root, new_work_dir
 from newslake.sources import files
 from newslake.sources.tables import read_table
 
@@ -94,8 +94,14 @@ def replace_run_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the would-be warehouse tables that break a table rule."""
-    return wh.constraint_violations(_tables(spark, root))
+    """Rows of the would-be warehouse tables that break a table rule.
+
+    The five tables are materialised once (reliable checkpoint) so the rule
+    scans do not rebuild them.
+    """
+    checkpoint_root(spark)
+    staged = {name: df.checkpoint(eager=True) for name, df in _tables(spark, root).items()}
+    return wh.constraint_violations(staged)
 
 
 def latest_run(spark: SparkSession, root: str) -> DataFrame:
