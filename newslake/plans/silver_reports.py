@@ -281,3 +281,12 @@ GROUP BY article_id HAVING count(DISTINCT url) >= 2
 KEEP_FIRST_PER_ARTICLE_SQL = f"""
 SELECT article_id, source, url, title, bronze_object, silver_processed_at FROM ({FIRST_COPY_PER_ARTICLE_SQL})
 """
+
+
+def article_topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Each deduplicated article's learned topic cluster beside its keyword topic."""
+    from newslake.operators import clustering
+
+    d = _with_text(_dedup(spark, root).select("article_id", "title", "subtitle", "content", "topic"))
+    clustered = clustering.topic_clusters(d, "__text", k)
+    return clustered.select("article_id", "cluster", F.col("topic").alias("keyword_topic"))
