@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI arithmetic, adaptive
 # execution with skew handling, and no web UI.
@@ -45,23 +45,26 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a private folder is created
-    and registered as the checkpoint directory.
+    A session on one machine that names none gets a private folder; on a cluster that is an error,
+    since executors and the driver would each see a folder of their own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="newslake-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` written to the shared checkpoint folder, with their lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder under the checkpoint root for one run's output."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "work", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, never reused folder name under the checkpoint root for one run's output."""
+    return f"{checkpoint_root(spark).rstrip('/')}/work/{label}-{uuid.uuid4().hex[:12]}"
