@@ -88,7 +88,7 @@ class TokenGroup:
     """The members of one group, their token union, and which members hold each token."""
 
     def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sizes = np.array([len(s) for s in sets])
+        self.sizes = np.array([len(s) for s in sets], np.int64)
         tokens = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
         order = np.argsort(tokens, kind="stable")
         self.union, first = np.unique(tokens[order], return_index=True)
