@@ -8,14 +8,18 @@ the join on equal blocks misses none. The weighted similarity of their shingles
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.session import stored
+
 SHINGLE_WORDS = 5
 #: Fingerprints of 64 bits in 16 blocks of 4 bits.
 RADIUS = 15
 BLOCK_BITS = 4
-#: Shingles of the benchmark that may be sent to every executor; more are joined by shuffling.
+#: Shingles of the benchmark that are sent to every executor at once; more take a pass over the documents each.
 BROADCAST_SHINGLES = 2_000_000
 
 _FINGERPRINT = """
@@ -52,6 +56,22 @@ def with_blocks(prints: DataFrame) -> DataFrame:
     return prints.withColumn("block", F.explode(blocks))
 
 
+def _windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Item-sized windows (id, size, start, words) of the documents, one for each run of words shared with an item.
+
+    The word arrays stay within one generated loop from the scan to the slice. A join that shuffled
+    the shingles would copy a document's words for each of them.
+    """
+    last = F.size("words") - SHINGLE_WORDS
+    spots = docs.select("id", "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    spots = spots.withColumn("shingle", shingle_at(F.col("words"), F.col("at")))
+    # Of a run of shared words only the first shingle counts: the word before it differs.
+    starts = (F.col("at") == 0) | F.col("before").isNull() | (F.get("words", F.col("at") - 1) != F.col("before"))
+    runs = spots.join(anchors, (spots.shingle == anchors.shingle) & F.col("at").isNotNull() & starts)
+    start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.size("words") - F.col("size")), F.lit(0))
+    return runs.select("id", "size", start.alias("start"), F.slice("words", start + 1, F.col("size")).alias("words"))
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", threshold: float = 0.8,
@@ -79,17 +99,11 @@ def find_leaks(
     )
     weights = places.groupBy("shingle").agg((1 / F.countDistinct("item")).alias("weight"))
     anchors = places.select("item_at", "size", "shingle", "before").distinct()
-    anchors = F.broadcast(anchors) if anchors.count() <= BROADCAST_SHINGLES else anchors
-
+    passes = anchors.count() // BROADCAST_SHINGLES + 1
     docs = documents.select(F.col(id_col).alias("id"), text_words(F.col(text_col)).alias("words")).where("id is not null")
-    last = F.size("words") - SHINGLE_WORDS
-    spots = docs.select("id", "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
-    spots = spots.withColumn("shingle", shingle_at(F.col("words"), F.col("at")))
-    # Of a run of shared words only the first shingle counts: the word before it differs.
-    starts = (F.col("at") == 0) | F.col("before").isNull() | (F.get("words", F.col("at") - 1) != F.col("before"))
-    runs = spots.join(anchors, (spots.shingle == anchors.shingle) & F.col("at").isNotNull() & starts)
-    start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.size("words") - F.col("size")), F.lit(0))
-    windows = runs.select("id", "size", start.alias("start"), F.slice("words", start + 1, F.col("size")).alias("words")).distinct()
+    parts = [anchors.where(F.pmod("shingle", F.lit(passes)) == n) for n in range(passes)] if passes > 1 else [anchors]
+    found = [_windows(docs, F.broadcast(part)) for part in parts]
+    windows = stored(reduce(DataFrame.union, found).distinct())
 
     own = items.select("item", "words").withColumn("size", F.size("words"))
     weighed = places.select("item", "size", "shingle").distinct().join(weights, "shingle")
