@@ -186,7 +186,7 @@ def quality_scores(
     taught = sample_keys(docs.where("id is not null").select("id"), sample_rows).distinct()
     rows = docs.join(F.broadcast(taught), "id").mapInArrow(_describe, described.schema).where(f"n_words >= {LEAST_WORDS}")
     rows = rows.select("pattern", "slots").toPandas()
-    slots = np.array(rows["slots"].tolist(), np.int64).reshape(len(rows), -1)
+    slots = np.array(rows["slots"].tolist(), np.int64)
     weights = fit_scorer(slots, posterior(rows["pattern"].to_numpy(np.int64), good, chances))
     used = np.flatnonzero(weights)
     sparse = weights[used]

@@ -234,7 +234,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     text = payload.decode() if kind == "response" else None
                     found.append((item["record_id"], headers["WARC-Target-URI"], kind, refers_to, size, digest, text))
                 columns = ["record_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-                yield pd.DataFrame(found, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(found, columns=columns).assign(refers_to=pd.array([f[3] for f in found], "Int64"))
 
     schema = "record_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
     return frames.mapInPandas(run, schema)
