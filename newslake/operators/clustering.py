@@ -23,7 +23,7 @@ def topic_clusters(articles: DataFrame, text: str = "__text", k: int = 8, seed:
     staged = articles.withColumn("__words", without(letter_words(text, 3), lx.STOPWORDS))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="__words", outputCol="__tf", numFeatures=num_features),
-        IDF(inputCol="__tf", outputCol="__tfidf", minDocFreq=2),
+        IDF(inputCol="__tf", outputCol="__tfidf"),
         Normalizer(inputCol="__tfidf", outputCol="__vec", p=2.0),
         KMeans(featuresCol="__vec", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),
     ])

@@ -11,14 +11,16 @@ from newslake.session import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): every node of ``edges`` (a, b) with the smallest node of its component.
 
-    The graph is contracted until no edge is left: every node is merged into its smallest
-    neighbour, and that neighbour's own choice is followed twice, so even a long chain shrinks
-    fourfold each time. Edges with a null end are ignored; a node whose only edge is a loop is its
-    own component. No step gathers a component in one task.
+    The graph is contracted until no edge is left: every node is merged into its neighbour with the
+    lowest hash, and that neighbour's own choice is followed twice. Chains of ever lower hashes are
+    short in any graph, so each round leaves a fraction of the nodes. Edges with a null end are
+    ignored; a node whose only edge is a loop is its own component. No step gathers a component in
+    one task.
     """
-    edges = edges.select("a", "b").dropna()
+    keys = [F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("node")).alias(end) for end in ("a", "b")]
+    edges = edges.select("a", "b").dropna().select(*keys)
     ends = edges.select("a").union(edges.select("b")).distinct()
-    labels = ends.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    labels = ends.select(F.col("a.node").alias("node"), F.col("a").alias("component"))
     live = stored(edges.where("a <> b").distinct())
     while not live.isEmpty():
         both = live.union(live.select("b", "a"))
@@ -37,4 +39,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "a", F.coalesce("to", "b").alias("b")
         )
         live = stored(moved.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))

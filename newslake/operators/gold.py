@@ -88,14 +88,15 @@ def source_sentiment(silver: DataFrame) -> DataFrame:
     )
 
 
-def latest_articles(silver: DataFrame, k: int = 10) -> DataFrame:
-    """The k newest articles by publication time, else scrape time, then article_id; ranked from 1."""
+def latest_articles(silver: DataFrame, k: int | None = 10) -> DataFrame:
+    """The k newest articles (None: all) by publication time, else scrape time, then article_id; ranked from 1."""
     newest = F.coalesce(F.col("publication_timestamp"), F.col("scraping_timestamp"))
     top = silver.select(
         newest.alias("__t"),
         *[c for c in LATEST_COLUMNS if c != "publication_timestamp"],
         iso_z(F.col("publication_timestamp")).alias("publication_timestamp"),
-    ).orderBy(F.col("__t").desc_nulls_last(), F.col("article_id").asc()).limit(k)
+    ).orderBy(F.col("__t").desc_nulls_last(), F.col("article_id").asc())
+    top = top if k is None else top.limit(k)
     w = Window.orderBy(F.col("__t").desc_nulls_last(), F.col("article_id").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", *LATEST_COLUMNS)
 
@@ -117,7 +118,7 @@ def gold_snapshot(silver: DataFrame, generated_at: str, k: int | None = 10) -> D
     sent = source_sentiment(silver).select(
         F.struct("source", "average_sentiment_score", "article_count").alias("ss"),
     )
-    latest = latest_articles(silver, k if k is not None else 10).select(
+    latest = latest_articles(silver, k).select(
         F.col("rank").alias("pos"), F.struct(*LATEST_COLUMNS).alias("la"),
     )
 

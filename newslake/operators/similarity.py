@@ -6,16 +6,15 @@ with Jaccard >= t must share one of the first ``n - ceil(t * n) + 1`` shingles
 of each set (prefix filtering). Articles with identical shingle sets are
 first collapsed to one representative, so a text copied many times costs one
 row, not a quadratic number of pairs. Clusters are the connected components
-of the similarity graph, found by iterative minimum-label propagation with
-lineage cut by checkpoints.
+of the similarity graph.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslake.operators.components import connected_components
 
 def with_shingles(df: DataFrame, text: str = "content", size: int = 5) -> DataFrame:
     """Adds ``shingles``: distinct 64-bit hashes of every run of ``size`` consecutive words."""
@@ -57,25 +56,6 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("jaccard") >= threshold).select("a", "b", "jaccard")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """(node, component): each node labelled with the smallest node of its component."""
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct().checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.min("label").alias("nl"))
-        updated = labels.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        if updated.where(F.col("changed")).limit(1).count() == 0:
-            return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def near_duplicate_clusters(articles: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """(article_id, cluster_id, cluster_size) for articles in clusters of two or more near copies."""
     sh = with_shingles(articles.select("article_id", "content"), "content", size).where(F.size("shingles") > 0)

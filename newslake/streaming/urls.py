@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.sources.tables import exists
 from newslake.streaming.runner import start
 
 
@@ -31,7 +32,7 @@ def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame,
                      F.struct("fetched_at", "fetch_id")).alias("f")
         ).select("url", "f.*")
         fresh = first.join(seen_urls, "url", "left_anti")
-        if os.path.exists(emitted_path) or "://" in emitted_path:
+        if exists(spark, emitted_path):
             try:
                 before = spark.read.parquet(emitted_path).where(F.col("batch_id") < batch_id).select("url")
                 fresh = fresh.join(before, "url", "left_anti")

@@ -4,8 +4,6 @@ import html
 import random
 import re
 from collections import Counter
-from datetime import datetime, timezone
-from email.utils import parsedate_to_datetime
 
 from pyspark.sql import functions as F
 
@@ -26,32 +24,24 @@ def test_top_terms_matches_counter(spark):
         assert [(t.word, t["count"]) for t in r.t] == expected
 
 
-def _py_parse(value):
-    value = re.sub(r"\s+", " ", value or "").strip()
-    if not value:
-        return None
-    try:
-        dt = parsedate_to_datetime(value)
-    except (TypeError, ValueError, IndexError):
-        try:
-            dt = datetime.fromisoformat(value.replace("Z", "+00:00"))
-        except ValueError:
-            return None
-    if dt.tzinfo is None:
-        dt = dt.replace(tzinfo=timezone.utc)
-    return dt.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-
-
-def test_timestamps_agree_with_python(spark):
-    values = [
-        "Sat, 21 Feb 2026 05:51:37", "Wed, 11 Mar 2026 17:23:21 +0000", "Thu, 19 Feb 2026 21:56:22 EST",
-        "19 Feb 2026 21:56 -0230", "2026-02-30T00:00:00Z", "2026-01-05", "2026-01-05T10:11:12.345+02:00",
-        "2026-01-05 10:11", "2026-01-05T10:11:12Z", "", "2026", "not a date", "Mon, 30 Feb 2026 05:51:37",
-    ]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = {r.v: r.t for r in df.select("v", iso_z(parse_timestamp("v")).alias("t")).collect()}
-    for v in values:
-        assert got[v] == _py_parse(v), v
+def test_timestamps_of_mixed_formats(spark):
+    expected = {
+        "Sat, 21 Feb 2026 05:51:37": "2026-02-21T05:51:37Z",
+        "Wed, 11 Mar 2026 17:23:21 +0000": "2026-03-11T17:23:21Z",
+        "Thu, 19 Feb 2026 21:56:22 EST": "2026-02-20T02:56:22Z",
+        "19 Feb 2026 21:56 -0230": "2026-02-20T00:26:00Z",
+        "2026-01-05": "2026-01-05T00:00:00Z",
+        "2026-01-05T10:11:12.345+02:00": "2026-01-05T08:11:12Z",
+        "2026-01-05 10:11": "2026-01-05T10:11:00Z",
+        "2026-01-05T10:11:12Z": "2026-01-05T10:11:12Z",
+        "2026-02-30T00:00:00Z": None,
+        "Mon, 30 Feb 2026 05:51:37": None,
+        "2026": None,
+        "not a date": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(v,) for v in expected], "v string")
+    assert {r.v: r.t for r in rows.select("v", iso_z(parse_timestamp("v")).alias("t")).collect()} == expected
 
 
 def test_clean_text_and_names(spark):
