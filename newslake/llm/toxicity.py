@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.llm.samples import sample_keys
-from newslake.llm.words import ALPHANUMERIC, blocks, find_words, ngrams
+from newslake.llm.words import ALPHANUMERIC, blocks, distinct, find_words, ngrams
 
 #: Features are hashed to 2 ** SLOT_BITS weights.
 SLOT_BITS = 20
@@ -20,7 +20,7 @@ def text_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kinds = [ngrams(hashes, bounds, 1), ngrams(hashes, bounds, 2), ngrams(hashes, bounds, 2, gap=2)]
     rows = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(b)) for _, b in kinds])
     slots = np.concatenate([h >> np.uint64(64 - SLOT_BITS) for h, _ in kinds]).astype(np.int64)
-    both = np.unique(rows << SLOT_BITS | slots)
+    both = distinct(rows << SLOT_BITS | slots)
     return both & ((1 << SLOT_BITS) - 1), np.searchsorted(both, np.arange(len(texts) + 1) << SLOT_BITS)
 
 

@@ -49,6 +49,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order, by sorting: far faster on long arrays than a hash table."""
+    ordered = np.sort(values)
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return ordered[first]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A text column's UTF-8 bytes and its row offsets into them; a null row is empty."""
     if isinstance(texts, pa.ChunkedArray):
