@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.llm.words import blocks, find_words, mix, ngrams
+from newslake.llm.words import blocks, distinct, find_words, mix, ngrams
 from newslake.operators.components import connected_components
 from newslake.session import stored
 
@@ -44,7 +44,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
         if 0 < count < size:
             sets.append(ngrams(hashes[bounds[row] : bounds[row + 1]], np.array([0, count]), count)[0])
         else:
-            sets.append(np.unique(grams[ends[row] : ends[row + 1]]))
+            sets.append(distinct(grams[ends[row] : ends[row + 1]]))
     return sets
 
 
