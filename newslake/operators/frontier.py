@@ -209,20 +209,23 @@ def latest_fetch_per_url(articles: DataFrame) -> DataFrame:
 
 
 def join_fetched(candidates: DataFrame, articles: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each candidate with its latest fetch; failed or missing fetches keep candidate title, date and default author."""
-    fetched = latest_fetch_per_url(articles.select("url", "fetch_id", "fetched_at", "body", "error"))
+    """Each candidate with its latest fetch; failed or missing fetches keep candidate title, date and default author.
+
+    ``failed`` is true without a fetch, without a body or with an error. Page bodies aren't shuffled:
+    read them by ``fetch_id``.
+    """
+    broken = F.col("body").isNull() | F.col("error").isNotNull()
+    fetched = latest_fetch_per_url(articles.select("url", "fetch_id", "fetched_at", broken.alias("broken"), "error"))
     authors = F.broadcast(sources.select("source", F.coalesce(F.nullif(F.col("default_author"), F.lit("")), F.col("source")).alias("__author")))
     j = candidates.join(fetched, "url", "left").join(authors, "source", "left")
-    ok = F.col("fetch_id").isNotNull() & F.col("body").isNotNull() & F.col("error").isNull()
-    fetch_error = F.when(F.col("fetch_id").isNull(), F.lit("not_fetched")).when(ok, F.lit(None)).otherwise(F.col("error"))
+    failed = F.coalesce(F.col("broken"), F.lit(True))
+    fetch_error = F.when(F.col("fetch_id").isNull(), F.lit("not_fetched")).otherwise(F.col("error"))
     author = F.coalesce(F.col("__author"), F.col("source"))
     return j.select(
-        "source", "rank", "url", "fetch_id", fetch_error.alias("fetch_error"),
-        F.when(~ok, F.col("title")).alias("title"),
-        F.when(~ok, author).alias("author"),
-        F.when(~ok, F.col("publication_timestamp")).alias("publication_timestamp"),
-        "body", "fetched_at", F.col("title").alias("candidate_title"),
-        F.col("publication_timestamp").alias("candidate_publication_timestamp"), author.alias("author_default"),
+        "source", "rank", "url", "fetch_id", fetch_error.alias("fetch_error"), failed.alias("failed"),
+        F.when(failed, F.col("title")).alias("title"),
+        F.when(failed, author).alias("author"),
+        F.when(failed, F.col("publication_timestamp")).alias("publication_timestamp"),
     )
 
 

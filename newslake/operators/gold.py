@@ -34,6 +34,12 @@ SECTIONS = tuple(s for _, s in COUNT_METRICS) + tuple(s for _, s in ELEMENT_METR
 
 LATEST_COLUMNS = ("article_id", "source", "title", "url", "publication_timestamp", "sentiment", "topic", "quality_score")
 
+#: The silver columns that a snapshot is made of.
+SNAPSHOT_COLUMNS = tuple(dict.fromkeys((
+    *LATEST_COLUMNS, *[m for m, _ in COUNT_METRICS + ELEMENT_METRICS],
+    "sentiment_score", "scraping_timestamp", "silver_processed_at",
+)))
+
 GOLD_SCHEMA = (
     "generated_at string, engine string, record_count bigint, average_quality_score double, "
     + ", ".join(f"{s} array<struct<value:string,count:bigint>>" for s in SECTIONS)

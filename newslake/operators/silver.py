@@ -28,13 +28,15 @@ SILVER_SCHEMA = (
 )
 
 
-def keep_first(df: DataFrame, key: str, order_by: list) -> DataFrame:
+def keep_first(df: DataFrame, key: str, order_by: list, columns: tuple = ()) -> DataFrame:
     """One row per non-empty ``key``: the row smallest in ``order_by`` (a list of columns).
 
+    Only ``columns`` (all if none are named) and those it is ordered by are read and shuffled.
+
     Runs as a grouped ``min_by`` so a hot key is combined map-side before the
     shuffle instead of landing whole in one task.
     """
-    cols = df.columns
+    cols = columns or df.columns
     ordering = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)])
     kept = (
         df.where(F.col(key).isNotNull() & (F.col(key) != ""))
@@ -44,7 +46,7 @@ def keep_first(df: DataFrame, key: str, order_by: list) -> DataFrame:
     return kept.select(*[F.col("__row")[c].alias(c) for c in cols])
 
 
-def keep_first_per_article(silver: DataFrame) -> DataFrame:
+def keep_first_per_article(silver: DataFrame, *columns: str) -> DataFrame:
     """One row per article_id: earliest silver_processed_at (nulls last), then bronze_object, url, title."""
     order = [
         F.col("silver_processed_at").isNull(),
@@ -53,4 +55,4 @@ def keep_first_per_article(silver: DataFrame) -> DataFrame:
         F.col("url"),
         F.col("title"),
     ]
-    return keep_first(silver, "article_id", order)
+    return keep_first(silver, "article_id", order, columns)

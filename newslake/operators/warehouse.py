@@ -157,12 +157,6 @@ def check_facts(snaps: DataFrame, checked_at) -> DataFrame:
     )
 
 
-def replace_runs(existing: DataFrame, new_rows: DataFrame, run_ids: DataFrame) -> DataFrame:
-    """Idempotent reload: drop every row of the runs in ``run_ids``, then add ``new_rows``."""
-    kept = existing.join(run_ids.select("run_id").distinct(), "run_id", "left_anti")
-    return kept.unionByName(new_rows.select(*existing.columns))
-
-
 # Required (NOT NULL) columns of each warehouse table.
 NOT_NULL = {
     "dw_gold_runs": ("run_id", "generated_at", "engine", "record_count", "average_quality_score", "loaded_at"),

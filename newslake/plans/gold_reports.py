@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newslake.operators import checks as chk
 from newslake.operators import marts, report
 from newslake.operators import warehouse as wh
-from newslake.session import checkpoint_root, new_work_dir
+from newslake.session import checkpoint_root, new_work_dir, stored
 from newslake.sources import files
 from newslake.sources.tables import read_table
 
@@ -76,21 +76,31 @@ def check_facts(spark: SparkSession, root: str, checked_at: str = DEFAULT_LOADED
     return wh.check_facts(_snaps_with_runs(spark, root), checked_at)
 
 
-def replace_run_details(spark: SparkSession, root: str) -> DataFrame:
-    """Reload each run's metric rows idempotently: old rows from its first snapshot, new from its last.
+def detail_rows(snapshots: DataFrame, checked_at: str = DEFAULT_LOADED_AT) -> dict[str, DataFrame]:
+    """The rows of the four detail tables for snapshots with run IDs."""
+    return {
+        "dw_metric_counts": wh.metric_counts(snapshots),
+        "dw_source_sentiment": wh.source_sentiment_facts(snapshots),
+        "dw_latest_articles": wh.latest_article_facts(snapshots),
+        "dw_data_quality_checks": wh.check_facts(snapshots, checked_at),
+    }
 
-    The old table is written partitioned by run, each reloaded run's partition
-    is overwritten by path, and the table is read back.
-    """
-    old = wh.metric_counts(_snaps_with_runs(spark, root, which="first"))
-    new_snaps = _snaps_with_runs(spark, root, which="last")
-    new = wh.metric_counts(new_snaps)
-    table = os.path.join(new_work_dir(spark, "replace-run-details"), "dw_metric_counts")
-    old.write.mode("overwrite").partitionBy("run_id").parquet(table)
-    reloaded = [r.run_id for r in new_snaps.select("run_id").distinct().join(new.select("run_id").distinct(), "run_id", "left_anti").collect()]
-    files.replace_run_partitions(spark, new, table, reloaded)
-    back = spark.read.parquet(table)
-    return back.select("run_id", "metric_name", "value", "article_count")
+
+def reload_details(spark: SparkSession, before: DataFrame, after: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write the details of ``before``, replace the runs of ``after`` in all four tables, and read them back."""
+    old, tables = detail_rows(before), {}
+    for name, rows in detail_rows(after).items():
+        path = os.path.join(folder, name)
+        files.replace_run_partitions(old[name], path, before)
+        files.replace_run_partitions(rows, path, after)
+        tables[name] = files.read_run_table(spark, path, rows.columns)
+    return tables
+
+
+def replace_run_details(spark: SparkSession, root: str) -> DataFrame:
+    """The metric counts after the details of each run's first snapshot are replaced by those of its last."""
+    before, after = (stored(_snaps_with_runs(spark, root, which=w)) for w in ("first", "last"))
+    return reload_details(spark, before, after, new_work_dir(spark, "run-details"))["dw_metric_counts"]
 
 
 def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.operators import gold, silver
-from newslake.session import new_work_dir
+from newslake.session import new_work_dir, stored
 from newslake.sources import files
 from newslake.sources.tables import read_table
 
@@ -16,9 +16,9 @@ def build_gold(silver_rows: DataFrame, generated_at: str | None = None, k: int |
 
     Without ``generated_at`` the snapshot is stamped with the newest
     silver_processed_at of its input, so rebuilding the same silver gives the
-    same snapshot.
+    same snapshot. The deduplicated columns are stored once, as every section reads them.
     """
-    dedup = silver.keep_first_per_article(silver_rows)
+    dedup = stored(silver.keep_first_per_article(silver_rows, *gold.SNAPSHOT_COLUMNS))
     snap = gold.gold_snapshot(dedup, generated_at or "", k)
     if generated_at is None:
         stamp = dedup.agg(F.date_format(F.max("silver_processed_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("__g"))

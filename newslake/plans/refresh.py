@@ -7,8 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from newslake.plans import load, publish
-from newslake.sources import files
-from newslake.streaming.silver import refine_stream
+from newslake.streaming.silver import refine_stream, refined_articles
 
 REFRESH_COLUMNS = ("generated_at", "engine", "record_count", "average_quality_score", "articles_by_source", "latest_articles")
 
@@ -23,7 +22,7 @@ def hourly_refresh(spark: SparkSession, bronze_root: str, out_root: str, generat
     """
     refine_stream(spark, bronze_root, out_root, os.path.join(out_root, "_checkpoints", "silver"),
                   processed_at=processed_at, include_invalid=include_invalid, once=True)
-    silver_rows = files.read_layer(spark, os.path.join(out_root, "silver"))
+    silver_rows = refined_articles(spark, out_root)
     snap = publish.build_gold(silver_rows, generated_at, k)
     published = publish.publish(spark, snap, os.path.join(out_root, "gold"))
     snapshot_rows = published.selectExpr("'gold/latest' as snapshot_path", "*")

@@ -110,42 +110,41 @@ def governance_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_first_per_article(spark: SparkSession, root: str) -> DataFrame:
     """One silver row per article ID: the earliest processed copy."""
-    kept = silver.keep_first_per_article(_silver(spark, root))
-    return kept.select("article_id", "source", "url", "title", "bronze_object", "silver_processed_at")
+    return _dedup(spark, root, "article_id", "source", "url", "title", "bronze_object", "silver_processed_at")
 
 
-def _dedup(spark: SparkSession, root: str) -> DataFrame:
-    return silver.keep_first_per_article(_silver(spark, root))
+def _dedup(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return silver.keep_first_per_article(_silver(spark, root), *columns)
 
 
 def gold_totals(spark: SparkSession, root: str) -> DataFrame:
     """Article count and mean quality over deduplicated silver."""
-    return gold.totals(_dedup(spark, root))
+    return gold.totals(_dedup(spark, root, "quality_score"))
 
 
 def top_counts(spark: SparkSession, root: str) -> DataFrame:
     """Top-10 counts by source, topic, sentiment, language and source country."""
-    return gold.top_counts(_dedup(spark, root), 10)
+    return gold.top_counts(_dedup(spark, root, *[m for m, _ in gold.COUNT_METRICS]), 10)
 
 
 def top_elements(spark: SparkSession, root: str) -> DataFrame:
     """Top-10 counts of tags, companies, currencies and mentioned countries."""
-    return gold.top_elements(_dedup(spark, root), 10)
+    return gold.top_elements(_dedup(spark, root, *[m for m, _ in gold.ELEMENT_METRICS]), 10)
 
 
 def source_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Mean sentiment and article count per source."""
-    return gold.source_sentiment(_dedup(spark, root))
+    return gold.source_sentiment(_dedup(spark, root, "source", "sentiment_score"))
 
 
 def latest_articles(spark: SparkSession, root: str) -> DataFrame:
     """The ten newest articles."""
-    return gold.latest_articles(_dedup(spark, root), 10)
+    return gold.latest_articles(_dedup(spark, root, *gold.LATEST_COLUMNS, "scraping_timestamp"), 10)
 
 
 def daily_source_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per source and publication day (else scrape day): volume, valid count, mean sentiment and quality."""
-    d = _dedup(spark, root)
+    d = _dedup(spark, root, "source", "publication_timestamp", "scraping_timestamp", "is_valid", "sentiment_score", "quality_score")
     day = F.to_date(F.coalesce(F.col("publication_timestamp"), F.col("scraping_timestamp")))
     return (
         d.withColumn("day", day)
@@ -179,7 +178,7 @@ def article_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str, threshold_hours: int = 24) -> DataFrame:
     """Per source: articles, late scrapes (lag over the threshold) and lag mean and maximum."""
-    d = _dedup(spark, root).where(F.col("publication_timestamp").isNotNull() & F.col("scraping_timestamp").isNotNull())
+    d = _dedup(spark, root, "source", "publication_timestamp", "scraping_timestamp").where(F.col("publication_timestamp").isNotNull() & F.col("scraping_timestamp").isNotNull())
     lag_micros = F.unix_micros("scraping_timestamp") - F.unix_micros("publication_timestamp")
     d = d.withColumn("__lag", lag_micros.cast("double") / F.lit(1e6))
     return d.groupBy("source").agg(
@@ -219,7 +218,7 @@ def approx_top_tags(spark: SparkSession, root: str, report_share: float = 0.0075
 
 def approx_quality_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of quality per source over deduplicated silver."""
-    d = _dedup(spark, root).where(F.col("quality_score").isNotNull())
+    d = _dedup(spark, root, "source", "quality_score").where(F.col("quality_score").isNotNull())
     q = F.percentile_approx("quality_score", [0.5, 0.9], accuracy)
     return d.groupBy("source").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "source", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")
@@ -232,7 +231,7 @@ def near_duplicate_clusters(spark: SparkSession, root: str, size: int = 5, thres
     from newslake.session import checkpoint_root
 
     checkpoint_root(spark)
-    return similarity.near_duplicate_clusters(_dedup(spark, root), size, threshold)
+    return similarity.near_duplicate_clusters(_dedup(spark, root, "article_id", "content"), size, threshold)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for what some jobs compute.
@@ -287,6 +286,6 @@ def article_topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFr
     """Each deduplicated article's learned topic cluster beside its keyword topic."""
     from newslake.operators import clustering
 
-    d = _with_text(_dedup(spark, root).select("article_id", "title", "subtitle", "content", "topic"))
+    d = _with_text(_dedup(spark, root, "article_id", "title", "subtitle", "content", "topic"))
     clustered = clustering.topic_clusters(d, "__text", k)
     return clustered.select("article_id", "cluster", F.col("topic").alias("keyword_topic"))

@@ -12,14 +12,15 @@ from newslake.streaming.runner import start
 
 
 def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame, out_root: str, checkpoint: str,
-                  once: bool = True, on_emit=None) -> DataFrame:
+                  once: bool = True, on_emit=None, mark_seen: bool = True) -> DataFrame:
     """Emit the earliest fetch of every article URL not seen before; failed fetches are emitted too.
 
     Each micro-batch keeps the earliest fetch per URL, drops URLs in the seen
     set or emitted by an earlier batch, and writes its rows under its own
-    batch partition (a replayed batch overwrites itself). Emitted URLs are
-    appended to the seen folder. ``on_emit(batch_rows, batch_id)`` may build
-    and send events for the emitted rows.
+    batch partition (a replayed batch overwrites itself). ``on_emit(rows, batch,
+    batch_id)`` may build events for the emitted rows of the fetched batch; if
+    it fails, the batch is done again. Emitted URLs then join the seen folder,
+    unless ``mark_seen`` is off because something later decides on that.
     """
     emitted_path = os.path.join(out_root, "emitted")
     seen_path = os.path.join(out_root, "seen")
@@ -46,9 +47,10 @@ def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame,
         ).persist()
         dyn = {"partitionOverwriteMode": "dynamic"}
         rows.write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(emitted_path)
-        rows.select("url", "batch_id").write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(seen_path)
         if on_emit is not None:
-            on_emit(rows, batch_id)
+            on_emit(rows, batch, batch_id)
+        if mark_seen:
+            rows.select("url", "batch_id").write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(seen_path)
         rows.unpersist()
 
     start(fetch_stream.writeStream.foreachBatch(write_batch), checkpoint, once)
