@@ -3,7 +3,8 @@
 Everything is a DataFrame expression. A passage that resembles an item shares a run of words with
 it, and each run places one window of the item's size in the document. Windows and items are joined
 by their fingerprints: two that differ in at most RADIUS bits agree in one of RADIUS + 1 blocks, so
-the join on equal blocks misses none. The weighted similarity of their shingles then decides.
+the join on equal blocks misses none. A copy may be longer or shorter than its item, so the weighted
+similarity of their shingles is then that of the most similar span of words in and around the window.
 """
 
 from __future__ import annotations
@@ -37,16 +38,9 @@ def shingle_at(words: Column, at: Column) -> Column:
     return F.xxhash64(*(F.get(words, at + i) for i in range(SHINGLE_WORDS)))
 
 
-def shingles(words: Column) -> Column:
-    """Distinct shingle hashes of an array of words."""
-    last = F.size(words) - SHINGLE_WORDS
-    every = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: shingle_at(words, i))
-    return F.array_distinct(every)
-
-
-def with_fingerprint(windows: DataFrame) -> DataFrame:
-    """Adds the SimHash ``print`` of the words in ``words``: each bit is that of most words' hashes."""
-    hashed = windows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+def with_fingerprint(texts: DataFrame, words: Column) -> DataFrame:
+    """Adds the SimHash ``print`` of an array of words: each bit is that of most words' hashes."""
+    hashed = texts.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w)))
     return hashed.withColumn("print", F.expr(_FINGERPRINT)).drop("hashes")
 
 
@@ -56,8 +50,49 @@ def with_blocks(prints: DataFrame) -> DataFrame:
     return prints.withColumn("block", F.explode(blocks))
 
 
-def _windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Item-sized windows (id, size, start, words) of the documents, one for each run of words shared with an item.
+#: From each place where a run of shared shingles starts, adds a place at a time and keeps the most similar span.
+#: A shingle that occurs twice in a span counts once.
+_BEST_SPAN = f"""
+array_max(transform(
+    filter(marks, (m, i) -> m.weight > 0 AND (i = 0 OR get(marks, i - 1).weight = 0)),
+    first -> aggregate(
+        slice(marks, first.at + 1, size(marks)),
+        named_struct('similarity', 0D, 'start', -first.at, 'n_words', 0, 'shared', 0D, 'extra', 0D),
+        (span, m) -> CASE
+            WHEN m.before >= first.at THEN span
+            WHEN m.weight = 0 THEN named_struct('similarity', span.similarity, 'start', span.start,
+                'n_words', span.n_words, 'shared', span.shared, 'extra', span.extra + 1D)
+            WHEN (span.shared + m.weight) / (item_weight + span.extra) > span.similarity THEN named_struct(
+                'similarity', (span.shared + m.weight) / (item_weight + span.extra), 'start', span.start,
+                'n_words', m.at - first.at + {SHINGLE_WORDS}, 'shared', span.shared + m.weight, 'extra', span.extra)
+            ELSE named_struct('similarity', span.similarity, 'start', span.start,
+                'n_words', span.n_words, 'shared', span.shared + m.weight, 'extra', span.extra)
+        END)))
+"""
+
+
+def with_best_span(pairs: DataFrame) -> DataFrame:
+    """Adds ``span`` (similarity, start, n_words, ...), the span of ``words`` most similar to ``item_shingles``.
+
+    ``start`` is negated, so that of equally similar spans the first is the largest.
+    """
+    last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
+    placed = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(shingle_at(F.col("words"), i).alias("shingle"), i.alias("at")))
+    pairs = pairs.withColumn("sorted", F.array_sort(placed)).withColumn("item_keys", F.col("item_shingles.shingle"))
+    marks = F.expr("""array_sort(transform(sorted, (s, i) -> named_struct(
+        'at', s.at,
+        'before', IF(i > 0 AND get(sorted, i - 1).shingle = s.shingle, get(sorted, i - 1).at, -1),
+        'weight', coalesce(get(item_shingles, CAST(array_position(item_keys, s.shingle) AS INT) - 1).weight, 0D))))""")
+    total = F.aggregate("item_shingles", F.lit(0.0), lambda sum_, row: sum_ + row["weight"])
+    pairs = pairs.withColumn("marks", marks).withColumn("item_weight", total)
+    return pairs.withColumn("span", F.expr(_BEST_SPAN)).drop("sorted", "item_keys", "marks", "item_weight")
+
+
+def _windows(docs: DataFrame, anchors: DataFrame, threshold: float) -> DataFrame:
+    """Item-sized windows of the documents, one for each run of words shared with an item.
+
+    Columns: id, size, ``start`` of the window, and the ``words`` from ``first`` on: those of the
+    window and as many on either side as a copy can be longer than its item.
 
     The word arrays stay within one generated loop from the scan to the slice. A join that shuffled
     the shingles would copy a document's words for each of them.
@@ -69,7 +104,11 @@ def _windows(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     starts = (F.col("at") == 0) | F.col("before").isNull() | (F.get("words", F.col("at") - 1) != F.col("before"))
     runs = spots.join(anchors, (spots.shingle == anchors.shingle) & F.col("at").isNotNull() & starts)
     start = F.greatest(F.least(F.col("at") - F.col("item_at"), F.size("words") - F.col("size")), F.lit(0))
-    return runs.select("id", "size", start.alias("start"), F.slice("words", start + 1, F.col("size")).alias("words"))
+    margin = F.ceil(F.col("size") * (1 / threshold - 1)).cast("int")
+    runs = runs.select("id", "size", "words", start.alias("start"), margin.alias("margin"))
+    first = F.greatest(F.col("start") - F.col("margin"), F.lit(0))
+    around = F.slice("words", first + 1, F.col("start") - first + F.col("size") + F.col("margin"))
+    return runs.select("id", "size", "start", first.alias("first"), around.alias("words"))
 
 
 def find_leaks(
@@ -78,9 +117,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and benchmark item of which it holds a near copy.
 
-    Columns: the document's id, the item's id, ``similarity`` (the best window's), ``start_word`` and
-    ``n_words`` of that window. The similarity is the weight of the shared five-word shingles over
-    that of all; an item's shingle weighs less the more items have it.
+    Columns: the document's id, the item's id, ``similarity`` (that of the most similar span of
+    words), ``start_word`` and ``n_words`` of that span. The similarity is the weight of the shared
+    five-word shingles over that of all; an item's shingle weighs less the more items have it.
 
     Documents without a near copy, and null and empty texts, give no row. Items of fewer than five
     words can't be told from ordinary prose and are left out. Items and documents whose ids repeat
@@ -102,35 +141,31 @@ def find_leaks(
     passes = anchors.count() // BROADCAST_SHINGLES + 1
     docs = documents.select(F.col(id_col).alias("id"), text_words(F.col(text_col)).alias("words")).where("id is not null")
     parts = [anchors.where(F.pmod("shingle", F.lit(passes)) == n) for n in range(passes)] if passes > 1 else [anchors]
-    found = [_windows(docs, F.broadcast(part)) for part in parts]
+    found = [_windows(docs, F.broadcast(part), threshold) for part in parts]
     windows = stored(reduce(DataFrame.union, found).distinct())
 
     own = items.select("item", "words").withColumn("size", F.size("words"))
     weighed = places.select("item", "size", "shingle").distinct().join(weights, "shingle")
     weighed = weighed.groupBy("item", "size").agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"))
-    known = with_blocks(with_fingerprint(own)).join(weighed, ["item", "size"]).select(
+    known = with_blocks(with_fingerprint(own, F.col("words"))).join(weighed, ["item", "size"]).select(
         "item", "size", "block", "item_shingles", F.col("print").alias("item_print")
     )
-    near = with_blocks(with_fingerprint(windows)).join(known, ["size", "block"]).where(
+    window = F.slice("words", F.col("start") - F.col("first") + 1, F.col("size"))
+    near = with_blocks(with_fingerprint(windows, window)).join(known, ["size", "block"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     )
-    pairs = near.dropDuplicates(["id", "start", "size", "item", "item_print"]).withColumn("shingles", shingles(F.col("words")))
-
-    def weight(rows: Column) -> Column:
-        return F.aggregate(rows, F.lit(0.0), lambda total, row: total + row["weight"])
-
-    shared = F.filter("item_shingles", lambda r: F.array_contains("shingles", r["shingle"]))
-    extra = F.size("shingles") - F.size(shared)
-    scored = pairs.withColumn("similarity", weight(shared) / (weight(F.col("item_shingles")) + extra))
-    best = scored.where(F.col("similarity") >= threshold).groupBy("id", "item").agg(
-        F.max(F.struct("similarity", (-F.col("start")).alias("start"), "size")).alias("best")
+    pairs = near.dropDuplicates(["id", "first", "words", "item", "item_print"])
+    best = with_best_span(pairs).groupBy("id", "item").agg(
+        F.max(F.struct("span.similarity", (F.col("span.start") - F.col("first")).alias("start"), "span.n_words")).alias("best")
     )
+    # A filter before the grouping would be moved below the columns it reads and work them out again for each shingle.
+    best = best.where(F.col("best.similarity") >= threshold)
     return best.select(
         F.col("id").alias(id_col),
         F.col("item").alias(item_col),
         "best.similarity",
         (-F.col("best.start")).cast("long").alias("start_word"),
-        F.col("best.size").cast("long").alias("n_words"),
+        F.col("best.n_words").cast("long").alias("n_words"),
     )
 
 

@@ -202,6 +202,16 @@ def test_leaks_are_found_and_clean_text_is_not(spark, documents):
     assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(1, 7, 40), (2, 7, 0)}
 
 
+def test_leaks_with_inserted_and_removed_words(spark):
+    words = [f"w{i}" for i in range(50)]
+    copies = {1: words[:25] + ["new", "words"] + words[25:], 2: words[:20] + words[22:], 3: words[:20] + ["new"] * 20 + words[20:]}
+    rows = [(i, " ".join([prose(i, 40), *copy, prose(i + 10, 40)]), None) for i, copy in copies.items()]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {r.doc_id: (round(r.similarity, 6), r.start_word, r.n_words) for r in found} == {
+        1: (round(42 / 52, 6), 40, 52), 2: (round(40 / 50, 6), 40, 48)}
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     never = F.lit(False)
