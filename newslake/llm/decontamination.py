@@ -61,7 +61,7 @@ array_max(transform(
         (span, m) -> CASE
             WHEN m.before >= first.at THEN span
             WHEN m.weight = 0 THEN named_struct('similarity', span.similarity, 'start', span.start,
-                'n_words', span.n_words, 'shared', span.shared, 'extra', span.extra + 1D)
+                'n_words', span.n_words, 'shared', span.shared, 'extra', span.extra + item_weight / size(item_shingles))
             WHEN (span.shared + m.weight) / (item_weight + span.extra) > span.similarity THEN named_struct(
                 'similarity', (span.shared + m.weight) / (item_weight + span.extra), 'start', span.start,
                 'n_words', m.at - first.at + {SHINGLE_WORDS}, 'shared', span.shared + m.weight, 'extra', span.extra)
@@ -119,7 +119,8 @@ def find_leaks(
 
     Columns: the document's id, the item's id, ``similarity`` (that of the most similar span of
     words), ``start_word`` and ``n_words`` of that span. The similarity is the weight of the shared
-    five-word shingles over that of all; an item's shingle weighs less the more items have it.
+    five-word shingles over that of all. An item's shingle weighs less the more items have it, and a
+    foreign one as much as the item's do on average, so that listing an item twice changes nothing.
 
     Documents without a near copy, and null and empty texts, give no row. Items of fewer than five
     words can't be told from ordinary prose and are left out. Items and documents whose ids repeat

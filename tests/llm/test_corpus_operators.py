@@ -212,6 +212,14 @@ def test_leaks_with_inserted_and_removed_words(spark):
         1: (round(42 / 52, 6), 40, 52), 2: (round(40 / 50, 6), 40, 48)}
 
 
+def test_leaks_of_items_listed_twice(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words[:30] + ["new"] + words[31:]), None)], SCHEMA)
+    benchmark = spark.createDataFrame([(7, " ".join(words)), (8, " ".join(words))], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {r.item_id: round(r.similarity, 6) for r in found} == {7: round(51 / 61, 6), 8: round(51 / 61, 6)}
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     never = F.lit(False)
