@@ -129,9 +129,12 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("item"), text_words(F.col(item_text_col)).alias("words")).where(
         (F.size("words") >= SHINGLE_WORDS) & F.col("item").isNotNull()
     )
-    places = items.select("item", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)).alias("item_at"))
+    # Texts that share an item id are told apart by their hash.
+    items = items.withColumn("item_text", F.xxhash64("words"))
+    places = items.select("item", "item_text", "words", F.explode(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)).alias("item_at"))
     places = places.select(
         "item",
+        "item_text",
         "item_at",
         F.size("words").alias("size"),
         shingle_at(F.col("words"), F.col("item_at")).alias("shingle"),
@@ -145,17 +148,17 @@ def find_leaks(
     found = [_windows(docs, F.broadcast(part), threshold) for part in parts]
     windows = stored(reduce(DataFrame.union, found).distinct())
 
-    own = items.select("item", "words").withColumn("size", F.size("words"))
-    weighed = places.select("item", "size", "shingle").distinct().join(weights, "shingle")
-    weighed = weighed.groupBy("item", "size").agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"))
-    known = with_blocks(with_fingerprint(own, F.col("words"))).join(weighed, ["item", "size"]).select(
-        "item", "size", "block", "item_shingles", F.col("print").alias("item_print")
+    own = items.withColumn("size", F.size("words"))
+    weighed = places.select("item", "item_text", "shingle").distinct().join(weights, "shingle")
+    weighed = weighed.groupBy("item", "item_text").agg(F.collect_list(F.struct("shingle", "weight")).alias("item_shingles"))
+    known = with_blocks(with_fingerprint(own, F.col("words"))).join(weighed, ["item", "item_text"]).select(
+        "item", "item_text", "size", "block", "item_shingles", F.col("print").alias("item_print")
     )
     window = F.slice("words", F.col("start") - F.col("first") + 1, F.col("size"))
     near = with_blocks(with_fingerprint(windows, window)).join(known, ["size", "block"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     )
-    pairs = near.dropDuplicates(["id", "first", "words", "item", "item_print"])
+    pairs = near.dropDuplicates(["id", "first", "words", "item", "item_text"])
     best = with_best_span(pairs).groupBy("id", "item").agg(
         F.max(F.struct("span.similarity", (F.col("span.start") - F.col("first")).alias("start"), "span.n_words")).alias("best")
     )

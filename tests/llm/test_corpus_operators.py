@@ -220,6 +220,14 @@ def test_leaks_of_items_listed_twice(spark):
     assert {r.item_id: round(r.similarity, 6) for r in found} == {7: round(51 / 61, 6), 8: round(51 / 61, 6)}
 
 
+def test_leaks_of_texts_that_share_an_item_id(spark):
+    texts = [prose(600, 30), prose(601, 30)]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(0, text) for text in texts], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(0, 0, 1.0), (1, 0, 1.0)}
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     never = F.lit(False)
