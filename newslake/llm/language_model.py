@@ -25,8 +25,6 @@ from newslake.session import stored
 
 #: Text bytes a part of the hash range answers for.
 PART_BYTES = 12 << 20
-#: One of this many groups of blocks teaches the mixture weights.
-TUNING_GROUPS = 8
 #: The weights' classes: a context seen c times is in class ceil(log2(c + 1)).
 CONTEXT_CLASSES = 40
 #: Steps an octave, and the smallest power of two, to which probabilities are rounded for learning the weights.
@@ -260,10 +258,8 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     )
     tokens, distinct = (int(v or 0) for v in told.agg(F.sum("tokens"), F.sum("distinct")).first())
     answers = told.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("answers"))
-    group = F.pmod(F.xxhash64("block"), F.lit(TUNING_GROUPS))
-    tuning = packed.where(group == F.lit(packed.agg(F.min(group)).first()[0]))
     cells = (
-        tuning.join(answers.hint("shuffle_hash"), "block")
+        packed.join(answers.hint("shuffle_hash"), "block")
         .select("rows", "answers")
         .mapInArrow(_held_out_counts(tokens), "context int, pair int, single int, n long")
         .groupBy("context", "pair", "single")

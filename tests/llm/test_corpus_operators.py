@@ -98,6 +98,17 @@ def test_language_model_counts_and_normalisation(spark, documents):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_language_model_learns_its_weights_from_all_texts(spark, monkeypatch):
+    # Half of the texts repeat one phrase and half are random, each kind in partitions of its own.
+    rows = [(i, WORDS[i // 100] + " ba ko ri" * 20 if i < 400 else prose(i, 60), None) for i in range(800)]
+    learned, learn = [], language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda cells, n: learned.append(cells[:, 3].sum()) or learn(cells, n))
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), SCHEMA)
+    scores = [{r.doc_id: r.score for r in language_model.score_texts(docs, F.lit(False)).collect()} for _ in range(2)]
+    assert learned == [sum(len(text.split()) + 1 for _, text, _ in rows)] * 2
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_interpolation_weights_favour_the_estimate_that_predicts():
     cells = np.array([[3, -4, -40, 100], [1, -160, -20, 100]])
     weights = language_model.learn_weights(cells, 1000)
