@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, sf_dir) and returns what it keeps; its result is written as Parquet
 and read again as the next stage's ``docs``. All stages but the last return the columns of
 ``documents``.
+
+Stages judge rows, not ids: documents may share a doc_id or have none. ``docs`` must come straight
+from files, since a row is known by its file and its place there.
 """
 
 from __future__ import annotations
@@ -20,28 +23,40 @@ from newslake.llm.token_groups import similarity_components
 from newslake.session import new_work_dir
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, a 64-bit hash of the row's file and its place there, the same whenever the row is read."""
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that are mostly in one of the corpus's languages."""
-    found = identify_languages(docs, F.lit(True))
-    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_key(docs)
+    found = identify_languages(rows, F.lit(True), id_col="row_key")
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that the quality classifier takes for good."""
-    return docs.join(quality_scores(docs).where("keep").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_key(docs)
+    kept = quality_scores(rows, id_col="row_key").where("keep").select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest doc_id, of each group of near copies."""
-    groups = similarity_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row, that with the smallest doc_id, of each group of near copies; a null doc_id comes last."""
+    rows = with_row_key(docs)
+    groups = similarity_components(rows, id_col="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    firsts = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(firsts, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a near copy of a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row_key")
+    return rows.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
