@@ -162,7 +162,8 @@ def identify_languages(
     """One row a document: (id, lang_pred, score): the language of most words, and their expected share.
 
     The model learns from at most about ``sample_rows`` texts of at most ``sample_chars`` characters
-    for which ``learn`` is true and the language is known, drawn evenly from all languages. Whole
+    for which ``learn`` is true and the language is known, drawn evenly from all languages. Of a
+    language that has only longer texts, their first ``sample_chars`` characters are learned. Whole
     texts are labelled.
 
     A text that is null or has no letter gets ``und`` and a score of 0, as does every text if there
@@ -172,14 +173,19 @@ def identify_languages(
     docs = documents.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), learn.alias("learn")
     )
-    known = docs.where("learn and lang is not null and text is not null").where(F.char_length("text") <= sample_chars)
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = docs.where("learn and lang is not null and text is not null")
+    short = F.char_length("text") <= sample_chars
+    found = known.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(short).alias("short"), F.count_if(short & F.col("text").rlike(r"\p{L}")).alias("lettered")
+    ).collect()
+    counts = {r["lang"]: r["short"] if r["lettered"] else r["all"] for r in found}
+    known = known.where(short | F.col("lang").isin([r["lang"] for r in found if not r["lettered"]]))
     names = sorted(counts)
     texts, labels = pa.array([], pa.string()), np.zeros(0, np.int64)
     if names:
         share = F.create_map(*[F.lit(x) for n in names for x in (n, min(1.0, sample_rows / len(names) / counts[n]))])
         drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-        rows = drawn.select("text", "lang").toArrow()
+        rows = drawn.select(F.substring("text", 1, sample_chars).alias("text"), "lang").toArrow()
         texts = rows.column("text").combine_chunks()
         labels = np.array([names.index(v) for v in rows.column("lang").to_pylist()], np.int64)
     weights, moves = fit(texts, labels, max(len(names), 1))

@@ -192,6 +192,16 @@ def test_languages_of_made_up_words(spark):
     assert [(found[i].lang_pred, found[i].score) for i in (200, 201, 202)] == [("und", 0.0)] * 3
 
 
+def test_languages_with_long_texts_only(spark):
+    # Two invented languages; the second has no text of at most 200 characters.
+    kinds = {"aa": ("ba", "lo", "mi"), "bb": ("zü", "rk", "vex")}
+    draw = random.Random(6)
+    rows = [(i, " ".join("".join(draw.choices(kinds[k], k=3)) for _ in range(20 if k == "aa" else 80)), k) for i, k in enumerate(["aa", "bb"] * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, F.lit(True), sample_chars=200).collect()}
+    assert found == {i: k for i, _, k in rows}
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(3, 1, 2)), rng.normal(size=(2, 2))
