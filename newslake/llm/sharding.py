@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newslake.session import stored
 
 #: Records that one range holds, about; a range is ordered by one task.
-RANGE_RECORDS = 500_000
+RANGE_RECORDS = 50_000
 #: Ranges for each shard, at least.
 SHARD_RANGES = 8
 #: Sampled keys for each range.

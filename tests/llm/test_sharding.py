@@ -26,7 +26,7 @@ def rows():
     return made + [(None, None, None, None), (None, "", None, None)] * 3 + made[:5]
 
 
-@pytest.mark.parametrize("records", [500_000, 40])
+@pytest.mark.parametrize("records", [50_000, 40])
 def test_shards_are_equal_and_gapless(spark, rows, monkeypatch, records):
     monkeypatch.setattr(sharding, "RANGE_RECORDS", records)
     found = shard(spark, rows)
