@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.functions.lexicons import TOPICS
 from newslake.functions.text import clean_text, joined_text
-from newslake.operators import enrich, gold, silver
+from newslake.operators import enrich, gold, search, silver, trends
+from newslake.session import new_work_dir
 from newslake.sources.tables import read_table
 
 KEY_COLS = ("article_id", "silver_processed_at")
@@ -176,6 +178,19 @@ def article_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_trends(spark: SparkSession, root: str, k: int = 10, days: int = 7) -> DataFrame:
+    """Per day, the tags, companies, currencies and countries whose coverage rises most over the week before."""
+    columns = [m for m, _ in gold.ELEMENT_METRICS]
+    return trends.daily_trends(_dedup(spark, root, *columns, "publication_timestamp", "scraping_timestamp", "sentiment"), k, days)
+
+
+def ranked_article_search(spark: SparkSession, root: str, searches: dict[str, list[str]] | None = None, k: int = 10) -> DataFrame:
+    """The most relevant articles for saved searches (by default the keywords of each topic), from a new word index."""
+    folder = new_work_dir(spark, "word-index")
+    search.write_index(_with_text(_dedup(spark, root, "article_id", "title", "subtitle", "content")), "__text", folder)
+    return search.search_index(spark, folder, searches or dict(TOPICS), k)
+
+
 def late_arrivals(spark: SparkSession, root: str, threshold_hours: int = 24) -> DataFrame:
     """Per source: articles, late scrapes (lag over the threshold) and lag mean and maximum."""
     d = _dedup(spark, root, "source", "publication_timestamp", "scraping_timestamp").where(F.col("publication_timestamp").isNotNull() & F.col("scraping_timestamp").isNotNull())
