@@ -7,6 +7,8 @@ Snapshots are applied in ``snapshot_path`` order: the last snapshot of a run
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,48 +177,54 @@ PRIMARY_KEYS = {
 }
 
 
-def _violation(df: DataFrame, table: str, rule: str, cond: Column, item: Column) -> DataFrame:
-    return df.where(cond).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-        F.col("run_id").cast("long").alias("run_id"), item.cast("string").alias("item"),
+# Allowed ranges (null is the not-null rule's affair) and labels.
+RANGES = {
+    "dw_gold_runs": {"record_count": (0, None), "average_quality_score": (0, 1)},
+    "dw_metric_counts": {"article_count": (0, None)},
+    "dw_source_sentiment": {"article_count": (0, None), "average_sentiment_score": (-1, 1)},
+    "dw_latest_articles": {"quality_score": (0, 1)},
+    "dw_data_quality_checks": {},
+}
+LABELS = {"dw_data_quality_checks": {"status": ("passed", "failed"), "severity": ("warning", "error")}}
+
+
+def _broken_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Every rule that a row breaks by itself, from one pass over the rows."""
+    broken = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL[table]]
+    for c, (low, high) in RANGES[table].items():
+        outside = F.col(c) < low if high is None else ~F.col(c).between(low, high)
+        broken.append((outside, "range", c))
+    broken += [(~F.col(c).isin(*allowed), "enum", c) for c, allowed in LABELS.get(table, {}).items()]
+    rules = F.array_compact(F.array(*[
+        F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("item"))) for condition, rule, c in broken
+    ]))
+    return rows.select(F.col("run_id").cast("long").alias("run_id"), F.inline(rules)).select(
+        F.lit(table).alias("table_name"), "rule", "run_id", "item"
     )
 
 
+def _broken_keys(table: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Keys that occur more than once, and runs that the run table lacks."""
+    key = PRIMARY_KEYS.get(table)
+    found = []
+    if key:
+        rest = [k for k in key if k != "run_id"] or ["run_id"]
+        twice = rows.groupBy(*key).count().where("count > 1")
+        found.append(twice.select(F.lit("primary_key").alias("rule"), "run_id", F.concat_ws("|", *[F.col(k).cast("string") for k in rest]).alias("item")))
+    if table == "dw_gold_runs":
+        twice = rows.groupBy("generated_at").agg(F.min("run_id").alias("run_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        found.append(twice.select(F.lit("unique").alias("rule"), "run_id", F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("item")))
+    else:
+        orphans = rows.where("run_id is not null").select("run_id").distinct().join(runs.select("run_id"), "run_id", "left_anti")
+        found.append(orphans.select(F.lit("foreign_key").alias("rule"), "run_id", F.col("run_id").cast("string").alias("item")))
+    return reduce(DataFrame.unionByName, found).select(F.lit(table).alias("table_name"), "rule", F.col("run_id").cast("long").alias("run_id"), "item")
+
+
 def constraint_violations(tables: dict) -> DataFrame:
     """(table_name, rule, run_id, item) for every broken rule; empty means the load may proceed."""
-    out = []
-    for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            out.append(_violation(df, table, "not_null", F.col(c).isNull(), F.lit(c)))
     runs = tables["dw_gold_runs"]
-    ranges = [
-        ("dw_gold_runs", "record_count", lambda c: c < 0),
-        ("dw_gold_runs", "average_quality_score", lambda c: (c < 0) | (c > 1)),
-        ("dw_metric_counts", "article_count", lambda c: c < 0),
-        ("dw_source_sentiment", "article_count", lambda c: c < 0),
-        ("dw_source_sentiment", "average_sentiment_score", lambda c: (c < -1) | (c > 1)),
-        ("dw_latest_articles", "quality_score", lambda c: (c < 0) | (c > 1)),
-    ]
-    for table, c, bad in ranges:
-        out.append(_violation(tables[table], table, "range", F.coalesce(bad(F.col(c)), F.lit(False)), F.lit(c)))
-    dq = tables["dw_data_quality_checks"]
-    out.append(_violation(dq, "dw_data_quality_checks", "enum", ~F.coalesce(F.col("status").isin("passed", "failed"), F.lit(True)), F.lit("status")))
-    out.append(_violation(dq, "dw_data_quality_checks", "enum", ~F.coalesce(F.col("severity").isin("warning", "error"), F.lit(True)), F.lit("severity")))
-    for table, key in PRIMARY_KEYS.items():
-        dup = tables[table].groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-        rest = [k for k in key if k != "run_id"] or ["run_id"]
-        out.append(_violation(dup, table, "primary_key", F.lit(True), F.concat_ws("|", *[F.col(k).cast("string") for k in rest])))
-    twice = runs.groupBy("generated_at").agg(F.min("run_id").alias("run_id"), F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    out.append(_violation(twice, "dw_gold_runs", "unique", F.lit(True), F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")))
-    run_ids = runs.select("run_id").where(F.col("run_id").isNotNull()).distinct()
-    for table in ("dw_metric_counts", "dw_source_sentiment", "dw_latest_articles", "dw_data_quality_checks"):
-        orphans = tables[table].where(F.col("run_id").isNotNull()).select("run_id").distinct().join(run_ids, "run_id", "left_anti")
-        out.append(_violation(orphans, table, "foreign_key", F.lit(True), F.col("run_id")))
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    found = [part for t in NOT_NULL for part in (_broken_rows(t, tables[t]), _broken_keys(t, tables[t], runs))]
+    return reduce(DataFrame.unionByName, found)
 
 
 def build_tables(runs_before: DataFrame, snapshots: DataFrame, loaded_at, checked_at=None) -> dict:
@@ -230,5 +238,3 @@ def build_tables(runs_before: DataFrame, snapshots: DataFrame, loaded_at, checke
         "dw_latest_articles": latest_article_facts(snaps),
         "dw_data_quality_checks": check_facts(snaps, checked_at if checked_at is not None else loaded_at),
     }
-
-

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from newslake.operators import checks as chk
 from newslake.operators import marts, report
 from newslake.operators import warehouse as wh
-from newslake.session import checkpoint_root, new_work_dir, stored
+from newslake.plans import load
+from newslake.session import new_work_dir, stored
 from newslake.sources import files
 from newslake.sources.tables import read_table
 
@@ -87,13 +88,11 @@ def detail_rows(snapshots: DataFrame, checked_at: str = DEFAULT_LOADED_AT) -> di
 
 
 def reload_details(spark: SparkSession, before: DataFrame, after: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the details of ``before``, replace the runs of ``after`` in all four tables, and read them back."""
+    """Write the four detail tables of ``before`` with the runs of ``after`` replaced, and read them back."""
     old, tables = detail_rows(before), {}
     for name, rows in detail_rows(after).items():
-        path = os.path.join(folder, name)
-        files.replace_run_partitions(old[name], path, before)
-        files.replace_run_partitions(rows, path, after)
-        tables[name] = files.read_run_table(spark, path, rows.columns)
+        load.with_runs_replaced(old[name], rows, after).write.parquet(os.path.join(folder, name))
+        tables[name] = spark.read.parquet(os.path.join(folder, name))
     return tables
 
 
@@ -109,9 +108,7 @@ def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame
     The five tables are materialised once (reliable checkpoint) so the rule
     scans do not rebuild them.
     """
-    checkpoint_root(spark)
-    staged = {name: df.checkpoint(eager=True) for name, df in _tables(spark, root).items()}
-    return wh.constraint_violations(staged)
+    return wh.constraint_violations({name: stored(df) for name, df in _tables(spark, root).items()})
 
 
 def latest_run(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, none if there is no such folder."""
+    if not exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(place)]
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(place, True).close()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a data folder (column pruning and filters push down)."""
     return prepare(spark).read.parquet(table_path(root, name))

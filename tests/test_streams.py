@@ -12,7 +12,9 @@ from newslake.plans.gold_reports import reload_details
 from newslake.plans.silver_reports import gold_totals
 from newslake.sources.tables import stream_table
 from newslake.streaming import events
-from newslake.streaming.silver import refine_stream, refined_articles
+from newslake.sources import files
+from newslake.streaming import silver as silver_stream
+from newslake.streaming.silver import layer_folder, read_articles, refine_stream, refined_articles
 
 SOURCES = "source string, country string, language string, homepage_url string, default_author string, url_rule string, sitemap_rule string"
 FETCHES = "fetch_id long, source string, url string, kind string, body binary, charset string, error string, fetched_at timestamp"
@@ -45,6 +47,46 @@ def test_silver_keeps_the_first_line_whatever_lands_first(spark, tmp_path, schem
     expected = {"x": ("first", "a.jsonl"), "y": ("only", "b.jsonl")}
     assert refine() == expected
     assert refine() == expected
+    # Any reader of the layer's files sees each article once.
+    assert sorted(r.article_id for r in spark.read.parquet(layer_folder(spark, out)).collect()) == ["x", "y"]
+
+
+@pytest.mark.parametrize("stop_at", ["aside", "hour", "append"])
+def test_a_stopped_merge_is_finished_by_the_next_try(spark, tmp_path, monkeypatch, stop_at):
+    columns = [c for c in spark.createDataFrame([], silver_stream.LAYER_SCHEMA).columns]
+
+    def articles(*rows):
+        made = [dict(zip(("article_id", "bronze_object", "line_no", "silver_processed_at"), r)) for r in rows]
+        return spark.createDataFrame([tuple(m.get(c) for c in columns) for m in made], silver_stream.LAYER_SCHEMA)
+
+    def merge(rows, aside):
+        silver_stream.merge_articles(spark, rows, layer, str(tmp_path / aside))
+
+    def held():
+        return sorted((r.article_id, r.bronze_object, r.hour) for r in read_articles(spark, layer).collect())
+
+    def stop(*args):
+        raise InterruptedError("made up for the test")
+
+    layer, first, second = layer_folder(spark, str(tmp_path)), datetime(2026, 1, 1, 1), datetime(2026, 1, 1, 2)
+    merge(articles(("a", "o5", 1, first), ("b", "o5", 2, first)), "1")
+    merge(articles(("c", "o6", 1, second)), "2")
+    late = articles(("a", "o1", 1, second), ("b", "o9", 1, second), ("c", "o1", 2, second), ("d", "o1", 3, second))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        if stop_at == "append":
+            patched.setattr(files, "write_layer", stop)
+        elif stop_at == "aside":
+            patched.setattr(silver_stream, "_replace_hours", stop)
+        else:
+            replace = silver_stream._in_hours
+            # The first hours that are named are those set aside, the next is replaced, the last one isn't.
+            calls = iter([replace, replace, stop])
+            patched.setattr(silver_stream, "_in_hours", lambda hours: next(calls)(hours))
+        merge(late, "3")
+    merge(late, "3")
+    assert held() == [("a", "o1", 2), ("b", "o5", 1), ("c", "o1", 2), ("d", "o1", 2)]
+    merge(late, "3")
+    assert len(held()) == 4
 
 
 def _fetches(*rows):
@@ -109,10 +151,11 @@ def test_reload_replaces_all_details_and_clears_emptied_runs(spark, tmp_path):
 
     before = table(snapshot(1, "A"), snapshot(2, "B"), snapshot(3, "C"))
     after = table(snapshot(1, "Z"), snapshot(2, None))
-    for _ in range(2):
-        tables = reload_details(spark, before, after, str(tmp_path))
+    for attempt in "12":
+        tables = reload_details(spark, before, after, str(tmp_path / attempt))
         rows = tables["dw_metric_counts"].where("metric_name like '%source'").select("run_id", "value", "article_count")
         assert sorted(map(tuple, rows.collect())) == [(1, "Z", 2), (3, "C", 2)]
+    assert {r.run_id for r in spark.read.parquet(str(tmp_path / "1" / "dw_metric_counts")).collect()} == {1, 3}
     assert tables["dw_source_sentiment"].count() == 0
     assert {r.run_id for r in tables["dw_data_quality_checks"].collect()} == {1, 2, 3}
 
