@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression makes large plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # JSON objects with a repeated key keep the last value, as JSON readers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -1,6 +1,7 @@
 """Snapshot checks on hand-built snapshots, and near-duplicate clusters against brute force."""
 
 import itertools
+import random
 import re
 
 
@@ -81,3 +82,21 @@ def test_near_duplicates_match_brute_force(spark):
     df = spark.createDataFrame(list(texts.items()), "article_id string, content string")
     got = {r.article_id: (r.cluster_id, r.cluster_size) for r in similarity.near_duplicate_clusters(df).collect()}
     assert got == _brute_clusters(texts)
+
+
+def test_chains_and_families_match_brute_force_with_few_links(spark):
+    chance = random.Random(2)
+    family = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(150):
+        copy = list(family)
+        copy[chance.randrange(60)] = f"changed{i}"
+        texts[f"f{i:03}"] = " ".join(copy)
+    # Each link of the chain is similar to the next only.
+    for i in range(0, 60, 4):
+        texts[f"c{i:02}"] = " ".join(f"v{j}" for j in range(i, i + 60))
+    df = spark.createDataFrame(list(texts.items()), "article_id string, content string")
+    got = {r.article_id: (r.cluster_id, r.cluster_size) for r in similarity.near_duplicate_clusters(df).collect()}
+    assert got == _brute_clusters(texts) and {size for _, size in got.values()} == {150, 15}
+    sets = similarity.with_shingles(df).select(similarity.F.col("article_id").alias("set_id"), "shingles")
+    assert similarity.similarity_links(sets, 0.8).where("a like 'f%'").count() < 12 * 150
