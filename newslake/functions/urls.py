@@ -87,15 +87,14 @@ def resolve(base, ref) -> Column:
 
 def remove_dot_segments(url: Column) -> Column:
     p = path(url)
-    cleaned = F.regexp_replace(p, r"/\./", "/")
-    # Each ``..`` takes away the segment before it, but never the leading empty one.
+    # ``.`` adds nothing; each ``..`` takes away the segment before it, but never the leading empty one.
     kept = F.aggregate(
-        F.split(cleaned, "/", -1),
+        F.split(p, "/", -1),
         F.array().cast("array<string>"),
-        lambda done, s: F.when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, s)),
+        lambda done, s: F.when(s == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(s == ".", done).otherwise(F.array_append(done, s)),
     )
-    cleaned = F.concat(F.array_join(kept, "/"), F.when(cleaned.endswith("/.."), "/").otherwise(""))
-    cleaned = F.regexp_replace(F.regexp_replace(cleaned, r"^/\.\./", "/"), r"/\.$", "/")
+    cleaned = F.concat(F.array_join(kept, "/"), F.when(p.rlike(r"/\.\.?$"), "/").otherwise(""))
     rebuilt = F.concat(
         F.when(scheme(url) != "", F.concat(scheme(url), F.lit(":"))).otherwise(F.lit("")),
         F.when(url.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://") | url.startswith("//"), F.concat(F.lit("//"), netloc(url))).otherwise(F.lit("")),

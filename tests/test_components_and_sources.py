@@ -17,6 +17,8 @@ def test_parent_segments_of_any_depth(spark):
         "https://h.example/x/a/b/c/d/e/f/../../../../../../z": "https://h.example/x/z",
         "https://h.example/a/../../b?q=1": "https://h.example/b?q=1",
         "https://h.example/a/./b/..": "https://h.example/a/",
+        "https://h.example/a/././b/./.": "https://h.example/a/b/",
+        "https://h.example/a/././../b": "https://h.example/b",
     }
     rows = spark.createDataFrame([(u,) for u in cases], "u string")
     assert {r.u: r.v for r in rows.select("u", remove_dot_segments(F.col("u")).alias("v")).collect()} == cases

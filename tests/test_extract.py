@@ -33,3 +33,20 @@ def test_excerpt_rules(spark):
     assert got[0] == "short body"
     assert got[1].endswith("...") and len(got[1]) <= 123
     assert got[2] == "a" * 120 + "..."
+
+
+def test_json_ld_lists_of_any_depth(spark):
+    block = '{"@type":"Article","author":["Ann",["Bo",[{"name":"Cy"},["",null,7,[[]]]]]],"headline":[],"description":{"headline":"D"}}'
+    r = extract.article_json_ld(spark.createDataFrame([(["[1", block],), ([],), (None,)], "json_ld array<string>")).collect()
+    assert (r[0].author, r[0].headline, r[0].description, r[0].date_published) == ("Ann, Bo, Cy, 7", "", "D", None)
+    assert r[1].author is None and r[2].author is None
+
+
+def test_text_belongs_to_the_innermost_open_tag(spark):
+    pages = {
+        1: "</p>lost<p>a<br/>b<img src='x'>lost</img>c</x>lost", 2: "<P class='x>'>q &lt;i&gt; 1 < 2<h2>in</h2> out", 3: "", 4: None,
+        5: "<div>" * 40_000 + "<p>deep",
+    }
+    parts = extract.page_parts(spark.createDataFrame(list(pages.items()), "fetch_id int, text string"))
+    found = {r.fetch_id: (r.paragraphs, r.h2) for r in parts.collect()}
+    assert found == {1: (["a", "b", "c"], []), 2: (["'>q <i> 1", "<", "2", "out"], ["in"]), 3: ([], []), 4: (None, None), 5: (["deep"], [])}
