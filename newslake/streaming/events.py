@@ -1,7 +1,8 @@
 """Streaming collection: enriched events of newly fetched articles, logged and sent on.
 
-The event log is written first, a folder per micro-batch. Sending reads the log for URLs that aren't in
-the seen folder yet, so what a topic did not take is offered again with the next batch or run.
+The event log is written first, a folder per micro-batch, and its events are sent from there. Once a topic
+has taken them their URLs join the seen folder. What it did not take is offered again with the next batch
+or run; only then is more of the log read than the batch's own events.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from newslake.streaming.urls import emit_new_urls
 LOG = logging.getLogger(__name__)
 GROUPS = ("metadata", "article", "entities", "analytics", "quality", "governance")
 LOG_SCHEMA = "url string, article_id string, event string, batch_id long"
+SEEN_SCHEMA = "url string, batch_id long"
 
 Sender = Callable[[DataFrame], None]
 
@@ -47,33 +49,40 @@ def collect(spark: SparkSession, fetches: DataFrame, sources: DataFrame, seen: D
     ``send`` takes a DataFrame of (key, value) messages for a topic, ``notify`` the events for a webhook.
     """
     log = os.path.join(out_root, "events")
+    caught_up = deliver(spark, out_root, send, notify)
 
     def write_events(emitted: DataFrame, batch: DataFrame, batch_id: int) -> None:
         events = events_of_fetches(emitted, batch, sources, scraped_at)
         rows = events.select("url", "article_id", to_json_keep_nulls(F.struct(*GROUPS)).alias("event"), F.lit(batch_id).alias("batch_id"))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").json(log)
-        deliver(spark, out_root, send, notify)
+        nonlocal caught_up
+        caught_up = deliver(spark, out_root, send, notify, batch_id if caught_up else None)
 
-    deliver(spark, out_root, send, notify)
-    return emit_new_urls(spark, fetches, seen, out_root, os.path.join(out_root, "_checkpoint"), once, write_events, mark_seen=False)
+    return emit_new_urls(spark, fetches, seen, out_root, os.path.join(out_root, "_checkpoint"), once, write_events)
 
 
-def logged_events(spark: SparkSession, out_root: str) -> DataFrame:
-    """(url, article_id, event, seen) of the event log; ``seen`` is false until the topic has taken the event."""
+def logged_events(spark: SparkSession, out_root: str, batch_id: int | None = None) -> DataFrame:
+    """(url, article_id, event, batch_id, seen) of the event log, or of one batch of it.
+
+    ``seen`` is false until the topic has taken the event.
+    """
     log, taken = os.path.join(out_root, "events"), os.path.join(out_root, "seen")
     events = spark.read.schema(LOG_SCHEMA).json(log) if exists(spark, log) else spark.createDataFrame([], LOG_SCHEMA)
-    urls = spark.read.schema("url string").parquet(taken) if exists(spark, taken) else spark.createDataFrame([], "url string")
-    marked = events.join(urls.distinct().withColumn("taken", F.lit(True)), "url", "left")
-    return marked.select("url", "article_id", "event", F.col("taken").isNotNull().alias("seen"))
+    urls = spark.read.schema(SEEN_SCHEMA).parquet(taken) if exists(spark, taken) else spark.createDataFrame([], SEEN_SCHEMA)
+    if batch_id is not None:
+        events, urls = (table.where(F.col("batch_id") == batch_id) for table in (events, urls))
+    marked = events.join(urls.select("url").distinct().withColumn("taken", F.lit(True)), "url", "left")
+    return marked.select("url", "article_id", "event", "batch_id", F.col("taken").isNotNull().alias("seen"))
 
 
-def deliver(spark: SparkSession, out_root: str, send: Sender | None = None, notify: Sender | None = None) -> bool:
-    """Send logged events whose URLs aren't seen; they become seen unless the topic fails.
+def deliver(spark: SparkSession, out_root: str, send: Sender | None = None, notify: Sender | None = None,
+            batch_id: int | None = None) -> bool:
+    """Send the logged events, or those of one batch, whose URLs aren't seen; they become seen unless the topic fails.
 
     A failing webhook is only reported. An event may be sent twice if the job dies between sending
     and marking, so consumers should go by its article_id.
     """
-    waiting = logged_events(spark, out_root).where(~F.col("seen")).persist()
+    waiting = logged_events(spark, out_root, batch_id).where(~F.col("seen")).persist()
     try:
         if waiting.isEmpty():
             return True
@@ -88,7 +97,7 @@ def deliver(spark: SparkSession, out_root: str, send: Sender | None = None, noti
             except Exception:
                 LOG.exception("The topic did not take a batch of events; it is offered again later")
                 return False
-        waiting.select("url").write.mode("append").parquet(os.path.join(out_root, "seen"))
+        waiting.select("url", "batch_id").write.mode("append").partitionBy("batch_id").parquet(os.path.join(out_root, "seen"))
         return True
     finally:
         waiting.unpersist()

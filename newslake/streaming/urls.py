@@ -1,57 +1,79 @@
-"""Streaming URL deduplication: each fetched article URL is emitted once, across restarts."""
+"""Streaming URL deduplication: each fetched article URL is emitted once, across restarts.
+
+Which URLs have been emitted is kept in Spark's keyed state store, on disk and by URL, so a batch looks up
+its own URLs only.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from newslake.sources.tables import exists
 from newslake.streaming.runner import start
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+EMITTED = "url string, fetch_id long, source string, fetched_at timestamp, fetch_error boolean"
+
+OnEmit = Callable[[DataFrame, DataFrame, int], None]
+
+
+def first_fetch(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest fetch of a URL that was neither emitted before nor in the saved set."""
+    rows = pd.concat(fetches)
+    if state.exists:
+        return
+    state.update((True,))
+    if rows["fetch_id"].notna().all():
+        first = rows.sort_values(["fetched_at", "fetch_id"]).iloc[:1]
+        yield first.astype({"fetch_id": "int64", "fetch_error": "bool"})
+
+
+def _saved_stream(spark: SparkSession, seen: DataFrame, folder: str) -> DataFrame:
+    """The saved URLs as a stream, which a query reads once, in its first batch."""
+    if not exists(spark, os.path.join(folder, "_SUCCESS")):
+        seen.select("url").write.mode("overwrite").parquet(folder)
+    return spark.readStream.schema("url string").parquet(folder)
+
 
 def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame, out_root: str, checkpoint: str,
-                  once: bool = True, on_emit=None, mark_seen: bool = True) -> DataFrame:
+                  once: bool = True, on_emit: OnEmit | None = None) -> DataFrame:
     """Emit the earliest fetch of every article URL not seen before; failed fetches are emitted too.
 
-    Each micro-batch keeps the earliest fetch per URL, drops URLs in the seen
-    set or emitted by an earlier batch, and writes its rows under its own
-    batch partition (a replayed batch overwrites itself). ``on_emit(rows, batch,
-    batch_id)`` may build events for the emitted rows of the fetched batch; if
-    it fails, the batch is done again. Emitted URLs then join the seen folder,
-    unless ``mark_seen`` is off because something later decides on that.
+    ``fetch_stream`` is a Parquet file stream. ``seen`` holds the URLs that count as emitted when the
+    stream starts for the first time. Each micro-batch writes its rows under its own batch partition, so
+    a replayed batch overwrites itself. ``on_emit(rows, fetches, batch_id)`` may build events for the
+    emitted rows from their fetches, which are read from the batch's own files; if it fails, the batch is
+    done again.
     """
     emitted_path = os.path.join(out_root, "emitted")
-    seen_path = os.path.join(out_root, "seen")
-    seen_urls = seen.select("url")
+    failed = F.col("error").isNotNull() | F.col("body").isNull()
+    articles = fetch_stream.where("kind = 'article'").select(
+        "url", "fetch_id", "source", "fetched_at", failed.alias("fetch_error"), F.col("_metadata.file_path").alias("file")
+    )
+    saved = _saved_stream(spark, seen, os.path.join(out_root, "_saved_urls"))
+    fresh = articles.unionByName(saved, allowMissingColumns=True).groupBy("url").applyInPandasWithState(
+        first_fetch, f"{EMITTED}, file string", "emitted boolean", "append", "NoTimeout"
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arts = batch.where(F.col("kind") == "article")
-        first = arts.groupBy("url").agg(
-            F.min_by(F.struct("fetch_id", "source", "fetched_at", "error", F.col("body").isNull().alias("no_body")),
-                     F.struct("fetched_at", "fetch_id")).alias("f")
-        ).select("url", "f.*")
-        fresh = first.join(seen_urls, "url", "left_anti")
-        if exists(spark, emitted_path):
-            try:
-                before = spark.read.parquet(emitted_path).where(F.col("batch_id") < batch_id).select("url")
-                fresh = fresh.join(before, "url", "left_anti")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
-        rows = fresh.select(
-            "url", "fetch_id", "source", "fetched_at",
-            (F.col("error").isNotNull() | F.col("no_body")).alias("fetch_error"),
-            F.lit(batch_id).alias("batch_id"),
-        ).persist()
-        dyn = {"partitionOverwriteMode": "dynamic"}
-        rows.write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(emitted_path)
-        if on_emit is not None:
-            on_emit(rows, batch, batch_id)
-        if mark_seen:
-            rows.select("url", "batch_id").write.mode("overwrite").options(**dyn).partitionBy("batch_id").parquet(seen_path)
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        rows.drop("file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(emitted_path)
+        files = [r.file for r in rows.select("file").distinct().collect()]
+        if on_emit is not None and files:
+            on_emit(rows.drop("file"), spark.read.schema(fetch_stream.schema).parquet(*files), batch_id)
         rows.unpersist()
 
-    start(fetch_stream.writeStream.foreachBatch(write_batch), checkpoint, once)
-    return spark.read.parquet(emitted_path).drop("batch_id")
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        start(fresh.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, once)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+    return spark.read.schema(f"{EMITTED}, batch_id long").parquet(emitted_path).drop("batch_id")

@@ -6,7 +6,9 @@ import shutil
 from datetime import date, datetime, timedelta
 
 from newslake.operators import lineage, search, trends
+from newslake.operators.cube import DIMENSIONS, article_cube
 from newslake.operators.history import gold_history
+from newslake.operators.revisions import revision_history
 from newslake.plans.backfill import publish_history
 from newslake.plans.publish import build_gold
 
@@ -114,3 +116,30 @@ def test_fate_of_every_line(spark):
     }
     everything = {(r.object_path, r.line_no): r.fate for r in lineage.line_fates(table, include_invalid=True).collect()}
     assert everything["a.jsonl", 1] == "kept" and everything["a.jsonl", 2] == "duplicate" and everything["c.jsonl", 1] == "kept"
+
+
+def test_cube_covers_every_subset(spark, silver_table):
+    rows = [{"source": "S", "topic": "T", "sentiment_score": 0.1, "publication_timestamp": DAY}, {"source": "S", "sentiment_score": -0.1, "scraping_timestamp": DAY},
+            {"source": None, "quality_score": 0.5}]
+    found = {(r.grouped_by, *[r[d] for d in DIMENSIONS]): tuple(r)[7:] for r in article_cube(silver_table(*rows)).collect()}
+    assert len({key[0] for key in found}) == 64
+    for subset in {key[0] for key in found}:
+        assert sum(counts[0] for key, counts in found.items() if key[0] == subset) == 3
+    blank = (None,) * 6
+    assert found[("", *blank)] == (3, 0.0, 0.5) and str(found[("", *blank)][1]) == "0.0"
+    assert found[("day", *blank)] == (1, None, 0.5) and found[("day", DAY.date(), *blank[1:])] == (2, 0.0, None)
+    assert found[("source", None, "unknown", *blank[2:])] == (1, None, 0.5)
+    assert found[("source,topic", None, "S", None, None, "unknown", None)] == (1, -0.1, None)
+    assert article_cube(silver_table()).count() == 0
+
+
+def test_revisions_hold_until_the_next_change(spark, silver_table):
+    def row(hour, title, content="c", i="a", url="u", obj="o"):
+        return {"article_id": i, "url": url, "title": title, "content": content, "bronze_object": obj, "silver_processed_at": DAY + timedelta(hours=hour)}
+
+    rows = [row(0, "one"), row(0, "one"), row(1, "one"), row(2, "two", None), row(3, "two", None), row(4, "one"), row(4, None, obj="p"), row(0, "x", url="v"), row(0, "y", i="")]
+    found = revision_history(silver_table(*rows)).orderBy("url", "version").collect()
+    hours = [None if r.valid_to is None else (r.valid_to - DAY).seconds // 3600 for r in found]
+    assert [(r.url, r.version, r.title, r.changed_columns) for r in found] == [
+        ("u", 1, "one", []), ("u", 2, "two", ["content", "title"]), ("u", 3, "one", ["content", "title"]), ("u", 4, None, ["title"]), ("v", 1, "x", [])]
+    assert hours == [2, 4, 4, None, None]

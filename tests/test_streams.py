@@ -139,6 +139,22 @@ def test_events_are_sent_once_and_again_only_after_a_failure(spark, sources, tmp
     assert run(take) == {"one": True, "two": True} and sent == ["one", "two"]
 
 
+def test_a_failing_webhook_does_not_hold_events_back(spark, sources, tmp_path):
+    spark.createDataFrame(_fetches((2, "https://s.example/one", None, "later"), (1, "https://s.example/one", PAGE, None)), FETCHES).write.parquet(
+        str(tmp_path / "fetch_log.parquet"))
+    told = []
+
+    def notify(rows):
+        told.extend(r.url for r in rows.collect())
+        raise ConnectionError("made up for the test")
+
+    emitted = events.collect(spark, stream_table(spark, str(tmp_path), "fetch_log"), sources, spark.createDataFrame([], "url string"),
+                             str(tmp_path / "out"), "2026-01-02 00:00:00", notify=notify)
+    assert [(r.fetch_id, r.fetch_error) for r in emitted.collect()] == [(1, False)]
+    assert told == ["https://s.example/one"]
+    assert [r.seen for r in events.logged_events(spark, str(tmp_path / "out")).collect()] == [True]
+
+
 def test_reload_replaces_all_details_and_clears_emptied_runs(spark, tmp_path):
     def snapshot(run, source):
         return {"run_id": run, "snapshot_path": f"p{run}", "articles_by_source": source and [(source, 2)]}
