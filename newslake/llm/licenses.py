@@ -113,8 +113,11 @@ def scan_text(data: bytes, phrases: ahocorasick.Automaton, allowed: set[str]) ->
     words = data.translate(_CANONICAL).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     base, labels, places, covered, end, tagged = set(), set(), [], 0, 0, False
+    spaces, counted = 0, 0
     for at, (label, size, is_base) in phrases.iter(line):
-        last = line.count(" ", 0, at) - 1
+        # Matches come in the order of their ends, so each stretch is counted once.
+        spaces, counted = spaces + line.count(" ", counted, at), at
+        last = spaces - 1
         first = last - size + 1
         covered += max(0, last + 1 - max(end, first))
         end = max(end, last + 1)
