@@ -43,14 +43,24 @@ def unpack_rows(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(data)).read_next_batch()
 
 
-def pack_counts(counts: np.ndarray) -> bytes:
-    """Counts in the fewest bytes that hold the largest, after a byte that names the width."""
-    width = next(w for w in (1, 2, 4, 8) if counts.max(initial=0) < 1 << (8 * w))
-    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers compressed by byte position, so that high bytes, which are mostly equal, take no room."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the differences between them, which are smaller."""
+    return pack_numbers(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack_numbers(data), dtype=np.uint64)
 
 
 def _pack_blocks(batches):
@@ -112,8 +122,8 @@ def _ask(parts: int):
                     {
                         "block": [name] * len(spans),
                         "part": [int(home[a]) for a, _ in spans],
-                        "keys": [keys[a:b].tobytes() for a, b in spans],
-                        "counts": [pack_counts(counts[a:b]) for a, b in spans],
+                        "keys": [pack_keys(keys[a:b]) for a, b in spans],
+                        "counts": [pack_numbers(counts[a:b]) for a, b in spans],
                     }
                 )
 
@@ -122,9 +132,9 @@ def _ask(parts: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """One part's slices to the totals of their keys; its first row also has the part's token and word counts."""
-    slices = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
+    slices = [unpack_keys(k.as_py()) for k in table.column("keys")]
     keys, at = np.unique(np.concatenate(slices), return_inverse=True)
-    counts = np.concatenate([unpack_counts(c.as_py()) for c in table.column("counts")])
+    counts = np.concatenate([unpack_numbers(c.as_py()).astype(np.int64) for c in table.column("counts")])
     totals = np.bincount(at, counts, len(keys)).astype(np.int64)
     words = totals[(keys & np.uint64(1)) == 1]
     cuts = np.cumsum([len(s) for s in slices])[:-1]
@@ -133,7 +143,7 @@ def _answer(table: pa.Table) -> pa.Table:
         {
             "block": table.column("block"),
             "part": table.column("part"),
-            "totals": pa.array([pack_counts(t) for t in np.split(totals[at], cuts)], pa.binary()),
+            "totals": pa.array([pack_numbers(t) for t in np.split(totals[at], cuts)], pa.binary()),
             "tokens": pa.array([int(words.sum()), *rest], pa.int64()),
             "distinct": pa.array([int((words > 0).sum()), *rest], pa.int64()),
         }
@@ -143,7 +153,7 @@ def _answer(table: pa.Table) -> pa.Table:
 def _totals(grams: Grams, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's corpus counts of its bigram, its context and itself."""
     keys, _ = grams.keys()
-    totals = np.concatenate([unpack_counts(a["totals"]) for a in answers])
+    totals = np.concatenate([unpack_numbers(a["totals"]).astype(np.int64) for a in answers])
     return tuple(totals[np.searchsorted(keys, g)] for g in (grams.bigram, grams.context, grams.unigram))
 
 
