@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newslake.functions.lexicons import TOPICS
 from newslake.functions.text import clean_text, joined_text
-from newslake.operators import enrich, gold, search, silver, trends
+from newslake.operators import enrich, gold, network, search, silver, trends
 from newslake.session import new_work_dir
 from newslake.sources.tables import read_table
 
@@ -304,3 +304,8 @@ def article_topic_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFr
     d = _with_text(_dedup(spark, root, "article_id", "title", "subtitle", "content", "topic"))
     clustered = clustering.topic_clusters(d, "__text", k)
     return clustered.select("article_id", "cluster", F.col("topic").alias("keyword_topic"))
+
+
+def rank_entity_network(spark: SparkSession, root: str) -> DataFrame:
+    """Companies, people, countries and currencies ranked by whom articles name them together with."""
+    return network.entity_ranks(_dedup(spark, root, *network.ENTITY_COLUMNS))

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from newslake.sources.tables import exists
-from newslake.streaming.runner import start
+from newslake.streaming.runner import start, state_on_disk
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EMITTED = "url string, fetch_id long, source string, fetched_at timestamp, fetch_error boolean"
 
 OnEmit = Callable[[DataFrame, DataFrame, int], None]
@@ -70,10 +68,6 @@ def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame,
             on_emit(rows.drop("file"), spark.read.schema(fetch_stream.schema).parquet(*files), batch_id)
         rows.unpersist()
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
+    with state_on_disk(spark):
         start(fresh.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, once)
-    finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     return spark.read.schema(f"{EMITTED}, batch_id long").parquet(emitted_path).drop("batch_id")
