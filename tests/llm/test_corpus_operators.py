@@ -249,6 +249,30 @@ def test_leaks_of_texts_that_share_an_item_id(spark):
     assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(0, 0, 1.0), (1, 0, 1.0)}
 
 
+def test_leaks_of_cut_and_extended_copies(spark):
+    """Nearly all copies at a similarity of just 0.8 are found, whether they lack words or hold more."""
+    rng, items, rows = random.Random(3), [], []
+    for i in range(120):
+        size = rng.choice([60, 100, 200])
+        words = [f"{w}{rng.randrange(40)}" for w in rng.choices(WORDS, k=size)]
+        items.append((i, " ".join(words)))
+        # Of n shingles, words added in the middle take 4 away, so n - 4 of n + added + 4 are shared.
+        lost, added = int(0.2 * (size - 4)), int(0.25 * (size - 4)) - 9
+        copy = [words[lost:], words[:-lost], words[: size // 2] + prose(i, added).split() + words[size // 2 :]][i % 3]
+        rows.append((i, " ".join([prose(i + 1000, 90), *copy, prose(i + 2000, 90)]), None))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = [(r.doc_id, r.item_id) for r in found.collect()]
+    assert all(d == i for d, i in pairs)
+    assert all(sum(d % 3 == kind for d, _ in pairs) >= 37 for kind in range(3)), Counter(d % 3 for d, _ in pairs)
+
+
+def test_leaks_of_short_items_are_whole_texts(spark):
+    rows = [(1, "Red fox!", None), (2, "the red fox runs", None), (3, "red", None), (4, "a red fox ran over the road", None)]
+    benchmark = spark.createDataFrame([(7, "red fox"), (8, "")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 1.0, 0, 2)]
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     never = F.lit(False)
