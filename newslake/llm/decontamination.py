@@ -25,6 +25,8 @@ BLOCK_BITS = 16
 NEAR_BITS = RADIUS // BLOCKS
 #: Shingles of the benchmark that are sent to every executor at once; more take a pass over the documents each.
 BROADCAST_SHINGLES = 2_000_000
+#: Items whose near block values (about 0.4 MB an item) are sent to every executor; those of more are shuffled.
+BROADCAST_ITEMS = 500
 
 _FINGERPRINT = """
 aggregate(sequence(0, 63), 0L, (print, bit) -> print | shiftleft(
@@ -190,6 +192,7 @@ def find_leaks(
 
     own = with_fingerprint(items.withColumn("size", F.size("words")), F.col("words")).drop("words")
     known = with_blocks(own, NEAR_BITS).withColumnRenamed("print", "item_print")
+    known = known.hint("broadcast" if items.count() <= BROADCAST_ITEMS else "merge")
     near = with_blocks(window_prints(windows, threshold)).join(known, ["size", "block"]).where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     )
