@@ -24,6 +24,8 @@ from newslake.session import new_work_dir
 #: Unpacked bytes after which a frame is closed, and packed bytes after which a bundle is.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Unpacked bytes of records that one task reads back.
+READ_BYTES = 64 << 20
 #: Payloads shorter than this are stored again rather than referred to.
 REVISIT_BYTES = 1000
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -210,7 +212,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Each frame is fetched once by its place in the bundle. A payload that doesn't match its digest
     raises an error. The payload of a revisit record is null: it lies in the record it refers to.
     """
-    frames = index.groupBy("bundle", "frame", "frame_start", "frame_length").agg(
+    # The index is small, but each of its rows stands for a record to read, so tasks are counted by the records' size.
+    size = index.agg(F.sum("record_length")).first()[0] or 0
+    spread = index.repartition(size // READ_BYTES + 1, "bundle", "frame")
+    frames = spread.groupBy("bundle", "frame", "frame_start", "frame_length").agg(
         F.collect_list(F.struct("record_id", "frame_offset")).alias("wanted")
     )
 

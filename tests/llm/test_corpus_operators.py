@@ -66,6 +66,16 @@ def test_fingerprints_tell_equality_and_place_of_edits(spark):
     assert [tuple(r) for r in found] == [(0.75, [1]), (1.0, []), (1.0, []), (0.0, [0])]
 
 
+def test_archives_are_read_back_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 4 << 20)
+    monkeypatch.setattr(warc, "FRAME_BYTES", 1 << 18)
+    pages = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "repeat(CAST(id AS STRING), 400000) AS html")
+    folder = new_work_dir(spark, "test-warc")
+    records = warc.read_records(warc.write_archives(pages, folder), folder)
+    tasks = records.select("record_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.record_id for r in tasks) == list(range(40)) and len({r.task for r in tasks}) > 3
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     pages = [(1, "http://a.example/", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (2**60 + 1, "u", page)]
@@ -223,7 +233,9 @@ def test_leaks_are_found_and_clean_text_is_not(spark, documents):
     assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(1, 7, 40), (2, 7, 0)}
 
 
-def test_leaks_with_inserted_and_removed_words(spark):
+@pytest.mark.parametrize("broadcast", [500, 0])
+def test_leaks_with_inserted_and_removed_words(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_ITEMS", broadcast)
     words = [f"w{i}" for i in range(50)]
     copies = {1: words[:25] + ["new", "words"] + words[25:], 2: words[:20] + words[22:], 3: words[:20] + ["new"] * 20 + words[20:]}
     rows = [(i, " ".join([prose(i, 40), *copy, prose(i + 10, 40)]), None) for i, copy in copies.items()]
