@@ -51,6 +51,36 @@ def test_silver_keeps_the_first_line_whatever_lands_first(spark, tmp_path, schem
     assert sorted(r.article_id for r in spark.read.parquet(layer_folder(spark, out)).collect()) == ["x", "y"]
 
 
+def test_objects_taken_in_few_at_a_time_are_merged_together(spark, tmp_path, monkeypatch):
+    landed, out = tmp_path / "landed", str(tmp_path / "out")
+    landed.mkdir()
+    merges, merge = [], silver_stream.merge_articles
+
+    def counted(*args):
+        merges.append(args)
+        if len(merges) == 1:
+            raise InterruptedError("made up for the test")
+        merge(*args)
+
+    def refine(files_at_once=1):
+        refine_stream(spark, str(landed), out, f"{out}/_checkpoint", "2026-01-01 00:00:00", max_files_per_trigger=files_at_once)
+        return {r.article_id: (r.title, r.bronze_object) for r in refined_articles(spark, out).collect()}
+
+    monkeypatch.setattr(silver_stream, "merge_articles", counted)
+    for name in "cba":
+        (landed / f"{name}.jsonl").write_text(_line("x", name) + "not json\n" + _line(name, "only"))
+    with pytest.raises(InterruptedError):
+        refine()
+    (landed / "d.jsonl").write_text(_line("x", "d") + _line("d", "only"))
+    expected = {"x": ("a", "a.jsonl"), **{name: ("only", f"{name}.jsonl") for name in "abcd"}}
+    # The stopped merge is finished as it was, then the new object is merged.
+    assert refine() == expected and len(merges) == 3
+    assert refine() == expected and len(merges) == 3
+    (landed / "e.jsonl").write_text(_line("e", "only"))
+    assert refine(None) == expected | {"e": ("only", "e.jsonl")}
+    assert spark.read.parquet(f"{out}/rejects").count() == 3
+
+
 @pytest.mark.parametrize("stop_at", ["aside", "hour", "append"])
 def test_a_stopped_merge_is_finished_by_the_next_try(spark, tmp_path, monkeypatch, stop_at):
     columns = [c for c in spark.createDataFrame([], silver_stream.LAYER_SCHEMA).columns]
