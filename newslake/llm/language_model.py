@@ -29,6 +29,8 @@ PART_BYTES = 12 << 20
 CONTEXT_CLASSES = 40
 #: Steps an octave, and the smallest power of two, to which probabilities are rounded for learning the weights.
 STEPS, FLOOR = 4, 40
+#: More than there are levels, so that levels can be the digits of a number.
+LEVELS = 1 << 16
 _END, _START = np.uint64(0x452821E638D01377), np.uint64(0xBE5466CF34E90C6C)
 
 
@@ -167,7 +169,8 @@ def _held_out_counts(tokens: int):
     def level(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
         share = np.maximum(part, 0) / np.maximum(whole, 1)
         with np.errstate(divide="ignore"):
-            return np.where(share > 0, np.maximum(np.round(np.log2(share) * STEPS), 1 - FLOOR * STEPS), -FLOOR * STEPS)
+            found = np.maximum(np.round(np.log2(share) * STEPS), 1 - FLOOR * STEPS)
+        return np.where(share > 0, found + FLOOR * STEPS, 0).astype(np.int64)
 
     def run(batches):
         for batch in batches:
@@ -176,9 +179,16 @@ def _held_out_counts(tokens: int):
                 pair, before, single = _totals(grams, answers.as_py())
                 before = before - np.where(grams.context == _START, 1, grams.own(grams.context))
                 pair, single = pair - grams.own(grams.bigram), single - grams.own(grams.unigram)
-                seen = np.stack([context_class(before), level(pair, before), level(single, tokens)])
-                cells, counts = np.unique(seen[:, grams.learned[grams.doc]].astype(np.int32), axis=1, return_counts=True)
-                columns = dict(zip(("context", "pair", "single"), cells))
+                learned = grams.learned[grams.doc]
+                pair, before, single = pair[learned], before[learned], single[learned]
+                # Each cell as one number, which sorts far faster than columns of three; levels are raised above 0.
+                seen = (context_class(before) * LEVELS + level(pair, before)) * LEVELS + level(single, tokens)
+                cells, counts = np.unique(seen, return_counts=True)
+                columns = {
+                    "context": (cells // LEVELS**2).astype(np.int32),
+                    "pair": (cells // LEVELS % LEVELS - FLOOR * STEPS).astype(np.int32),
+                    "single": (cells % LEVELS - FLOOR * STEPS).astype(np.int32),
+                }
                 yield pa.RecordBatch.from_pydict({**columns, "n": counts.astype(np.int64)})
 
     return run
