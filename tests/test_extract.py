@@ -1,7 +1,9 @@
 """Page parsing on a hand-built page: JSON-LD nodes, tag-stack text, meta tags, excerpt."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from newslake import session
 from newslake.operators import extract
 
 # A made-up page for the test: a broken JSON-LD block, an @graph with a list @type,
@@ -50,3 +52,12 @@ def test_text_belongs_to_the_innermost_open_tag(spark):
     parts = extract.page_parts(spark.createDataFrame(list(pages.items()), "fetch_id int, text string"))
     found = {r.fetch_id: (r.paragraphs, r.h2) for r in parts.collect()}
     assert found == {1: (["a", "b", "c"], []), 2: (["'>q <i> 1", "<", "2", "out"], ["in"]), 3: ([], []), 4: (None, None), 5: (["deep"], [])}
+
+
+def test_python_gets_large_pages_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def batch_bytes(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    pages = session.prepare(spark).range(0, 64, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert pages.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] <= 8 << 20
