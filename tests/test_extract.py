@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newslake import session
 from newslake.operators import extract
+from newslake.plans.extraction import extract_pages
 
 # A made-up page for the test: a broken JSON-LD block, an @graph with a list @type,
 # a script holding "<p>", a comment, and bold text inside a paragraph.
@@ -61,3 +62,13 @@ def test_python_gets_large_pages_in_small_batches(spark):
 
     pages = session.prepare(spark).range(0, 64, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
     assert pages.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] <= 8 << 20
+
+
+def test_url_titles_are_decoded_where_pages_are_walked(spark):
+    pages = spark.createDataFrame([(1, "S", "https://s.example/bank-profit", bytearray(b"<p>x</p>"), None)],
+                                  "fetch_id long, source string, url string, body binary, charset string")
+    sources = spark.createDataFrame([("S", "en", None)], "source string, language string, default_author string")
+    found = extract_pages(pages.where("body is not null"), sources).select("r_title", "r_category")
+    assert found.first().r_title == "Bank Profit"
+    # Two for clean pages; pages in other charsets take the walk of their own and one more to decode them.
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [") == 4
