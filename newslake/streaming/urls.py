@@ -1,18 +1,16 @@
 """Streaming URL deduplication: each fetched article URL is emitted once, across restarts.
 
-Which URLs have been emitted is kept in Spark's keyed state store, on disk and by URL, so a batch looks up
-its own URLs only.
+Which URLs have been emitted is kept in the state of a streaming aggregation, on disk and by URL, so a batch
+looks up its own URLs only.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from newslake.sources.tables import exists
 from newslake.streaming.runner import start, state_on_disk
@@ -22,17 +20,6 @@ EMITTED = "url string, fetch_id long, source string, fetched_at timestamp, fetch
 OnEmit = Callable[[DataFrame, DataFrame, int], None]
 
 
-def first_fetch(key: tuple, fetches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest fetch of a URL that was neither emitted before nor in the saved set."""
-    rows = pd.concat(fetches)
-    if state.exists:
-        return
-    state.update((True,))
-    if rows["fetch_id"].notna().all():
-        first = rows.sort_values(["fetched_at", "fetch_id"]).iloc[:1]
-        yield first.astype({"fetch_id": "int64", "fetch_error": "bool"})
-
-
 def _saved_stream(spark: SparkSession, seen: DataFrame, folder: str) -> DataFrame:
     """The saved URLs as a stream, which a query reads once, in its first batch."""
     if not exists(spark, os.path.join(folder, "_SUCCESS")):
@@ -40,6 +27,23 @@ def _saved_stream(spark: SparkSession, seen: DataFrame, folder: str) -> DataFram
     return spark.readStream.schema("url string").parquet(folder)
 
 
+def first_fetches(fetches: DataFrame) -> DataFrame:
+    """The earliest fetch of each URL whose rows, all with a fetch_id, came in the stream's current batch only.
+
+    A batch's rows all bear its own start time, so a URL that came before has another time too.
+    """
+    now = F.current_timestamp()
+    order = F.struct(
+        F.col("fetch_id").isNotNull().alias("fetched"), F.col("fetched_at").isNull().alias("undated"),
+        "fetched_at", "fetch_id", "source", "fetch_error", "file",
+    )
+    urls = fetches.withColumn("batch_time", now).groupBy("url").agg(
+        F.min("batch_time").alias("since"), F.max("batch_time").alias("until"), F.min(order).alias("first")
+    )
+    new = urls.where((F.col("since") == now) & (F.col("until") == now) & F.col("first.fetched"))
+    return new.select("url", *[f"first.{c}" for c in ("fetch_id", "source", "fetched_at", "fetch_error", "file")])
+
+
 def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame, out_root: str, checkpoint: str,
                   once: bool = True, on_emit: OnEmit | None = None) -> DataFrame:
     """Emit the earliest fetch of every article URL not seen before; failed fetches are emitted too.
@@ -56,9 +60,7 @@ def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame,
         "url", "fetch_id", "source", "fetched_at", failed.alias("fetch_error"), F.col("_metadata.file_path").alias("file")
     )
     saved = _saved_stream(spark, seen, os.path.join(out_root, "_saved_urls"))
-    fresh = articles.unionByName(saved, allowMissingColumns=True).groupBy("url").applyInPandasWithState(
-        first_fetch, f"{EMITTED}, file string", "emitted boolean", "append", "NoTimeout"
-    )
+    fresh = first_fetches(articles.unionByName(saved, allowMissingColumns=True))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
@@ -69,5 +71,5 @@ def emit_new_urls(spark: SparkSession, fetch_stream: DataFrame, seen: DataFrame,
         rows.unpersist()
 
     with state_on_disk(spark):
-        start(fresh.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, once)
+        start(fresh.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, once)
     return spark.read.schema(f"{EMITTED}, batch_id long").parquet(emitted_path).drop("batch_id")

@@ -11,7 +11,7 @@ from newslake.plans.extraction import build_events, extract_pages, with_source
 from newslake.plans.gold_reports import reload_details
 from newslake.plans.silver_reports import gold_totals
 from newslake.sources.tables import stream_table
-from newslake.streaming import events
+from newslake.streaming import events, urls
 from newslake.sources import files
 from newslake.streaming import silver as silver_stream
 from newslake.streaming.silver import layer_folder, read_articles, refine_stream, refined_articles
@@ -169,6 +169,18 @@ def test_events_are_sent_once_and_again_only_after_a_failure(spark, sources, tmp
     assert run(take) == {"one": True, "two": True} and sent == ["one", "two"]
 
 
+def test_first_fetches_of_new_urls_are_found_within_spark(spark):
+    def at(hour):
+        return datetime(2026, 1, 1, hour)
+
+    rows = [("a", 3, "S", at(2), False, "f"), ("a", 2, "S", at(2), True, "g"), ("a", 1, "S", None, False, "f"), ("b", 4, "S", at(1), False, "f"),
+            ("b", None, None, None, None, None), ("c", 5, None, at(3), False, "f")]
+    found = urls.first_fetches(spark.createDataFrame(rows, f"{urls.EMITTED}, file string"))
+    assert sorted(map(tuple, found.collect())) == [("a", 2, "S", at(2), True, "g"), ("c", 5, None, at(3), False, "f")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_a_failing_webhook_does_not_hold_events_back(spark, sources, tmp_path):
     spark.createDataFrame(_fetches((2, "https://s.example/one", None, "later"), (1, "https://s.example/one", PAGE, None)), FETCHES).write.parquet(
         str(tmp_path / "fetch_log.parquet"))
