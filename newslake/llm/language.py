@@ -20,6 +20,8 @@ LETTERS = byte_classes(bytes(b for b in range(128) if not chr(b).isalpha()))
 SLOT_BITS = 18
 #: Words of one chain; a longer text is labelled in several.
 CHAIN_WORDS = 64
+#: Chains labelled at once; their probabilities take far more room than the texts.
+CHAINS = 2048
 
 
 class WordFeatures:
@@ -137,11 +139,13 @@ def _predict(names: list[str], used: np.ndarray, values: np.ndarray, moves: np.n
                 words = WordFeatures(part.column("text"))
                 total = np.zeros((len(part), max(len(names), 1)))
                 if len(words.word) and names:
-                    at = words.chains().T
-                    inside = at >= 0
-                    both, _ = forward_backward(words.emissions(weights)[words.word[at]] * inside[:, :, None], moves, inside)
-                    text = np.searchsorted(words.bounds, at[0], "right") - 1
-                    np.add.at(total, text, (both * inside[:, :, None]).sum(axis=0))
+                    chains, scores = words.chains(), words.emissions(weights)
+                    for first in range(0, len(chains), CHAINS):
+                        at = chains[first : first + CHAINS].T
+                        inside = at >= 0
+                        both, _ = forward_backward(scores[words.word[at]] * inside[:, :, None], moves, inside)
+                        text = np.searchsorted(words.bounds, at[0], "right") - 1
+                        np.add.at(total, text, (both * inside[:, :, None]).sum(axis=0))
                 share = total / np.maximum(total.sum(axis=1, keepdims=True), 1)
                 found = np.array([*names, UNKNOWN], object)[np.where(total.any(axis=1), share.argmax(axis=1), len(names))]
                 columns = [part.column("id"), part.column("lettered"), pa.array(found, pa.string()), pa.array(share.max(axis=1))]

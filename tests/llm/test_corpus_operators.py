@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,6 +214,18 @@ def test_languages_with_long_texts_only(spark):
     assert found == {i: k for i, _, k in rows}
 
 
+def test_a_long_text_is_labelled_in_little_memory():
+    text = "some words of a text " * 200_000
+    batch = pa.RecordBatch.from_pydict({"id": [1], "lettered": [True], "text": [text]})
+    label = language._predict(list("abcdefgh"), np.arange(2), np.zeros((2, 8), np.float32), np.eye(8))
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in label([batch])) == 1
+        assert tracemalloc.get_traced_memory()[1] < 40 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(1)
     scores, moves = rng.normal(size=(3, 1, 2)), rng.normal(size=(2, 2))
