@@ -285,7 +285,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
         .groupBy("context", "pair", "single")
         .agg(F.sum("n").alias("n"))
     )
-    weights = learn_weights(cells.toPandas().to_numpy(), distinct)
+    weights = learn_weights(stored(cells).toPandas().to_numpy(), distinct)
     kind = docs.schema["id"].dataType.simpleString()
     scored = packed.join(answers.hint("shuffle_hash"), "block").select("rows", "answers").mapInArrow(
         _score(tokens, distinct, weights),

@@ -1,8 +1,11 @@
+import time
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from newslake.functions.urls import remove_dot_segments
 from newslake.operators.components import connected_components
-from newslake.session import new_work_dir
+from newslake.session import new_work_dir, stored
 from newslake.sources.tables import exists, stream_table
 
 
@@ -31,3 +34,17 @@ def test_a_table_in_several_part_files_is_streamed_whole(spark):
     query = stream_table(spark, root, "numbers").writeStream.format("memory").queryName("numbers").trigger(availableNow=True)
     query.start().awaitTermination()
     assert spark.table("numbers").count() == 100
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {str(f) for d in folders for f in Path(d).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(3, "id"))
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before and rows.count() == 1000
